@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -170,6 +171,20 @@ class Preparation:
         keep = [c for c in (carry if carry is not None else self.carry_columns()) if c in base.columns]
         return base.select(*[_c(c) for c in keep], *out)
 
+    def model_frame(self, df: DataFrame, carry: list[str] | None = None) -> DataFrame:
+        """As ``transform``, with features under positional names ``f0, f1, ...``
+        (category values may hold dots or backticks, which model stages
+        cannot take as column names)."""
+        prepared = self.transform(df, carry)
+        names = self.feature_names()
+        keep = [c for c in prepared.columns if c not in set(names)]
+        return prepared.select(
+            *[_c(c) for c in keep], *[_c(n).alias(f"f{i}") for i, n in enumerate(names)]
+        )
+
+    def model_inputs(self) -> list[str]:
+        return [f"f{i}" for i in range(len(self.feature_names()))]
+
     def carry_columns(self) -> list[str]:
         cols = list(self.keys)
         for c in (self.timestamp, self.target):
@@ -210,7 +225,14 @@ def fit_preparation(
     """
     keys = list(keys or [])
     calendar = calendar_names(df.columns) if timestamp else {}
-    with_cal = with_calendar(df, timestamp, calendar)
+    with_cal = with_calendar(df, timestamp, calendar).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit(with_cal, identifier_rows, target, timestamp, keys, calendar, max_categories, scale)
+    finally:
+        with_cal.unpersist()
+
+
+def _fit(with_cal, identifier_rows, target, timestamp, keys, calendar, max_categories, scale) -> Preparation:
     measured = with_calendar(identifier_rows, timestamp, calendar) if identifier_rows is not None else with_cal
     distinct = distinct_counts(measured)
     n_rows = measured.count()

@@ -1,0 +1,232 @@
+"""Gradient-boosted trees on MLlib for regression, two-class and many-class
+targets, with the seeded random search over the boosting grid.
+
+Boosting runs as distributed MLlib jobs. A many-class target is fitted as one
+two-class model per class; their positive-class probabilities are normalised
+to sum to one and the most likely class is predicted. Labels are numbered in
+sorted order and decoded on output.
+"""
+
+from __future__ import annotations
+
+import itertools
+import random
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabwise.functions.missing import quote
+
+# The boosting search space: rounds, depth, learning rate, row and column sampling.
+SEARCH_GRID = {
+    "n_estimators": (100, 200, 300),
+    "max_depth": (3, 5, 7),
+    "learning_rate": (0.01, 0.05, 0.1),
+    "subsample": (0.8, 1.0),
+    "colsample_bytree": (0.8, 1.0),
+}
+N_CANDIDATES = 10
+SEED = 42
+
+
+@dataclass(frozen=True)
+class BoostParams:
+    n_estimators: int = 100
+    max_depth: int = 5
+    learning_rate: float = 0.1
+    subsample: float = 1.0
+    colsample_bytree: float = 1.0
+
+    def feature_subset(self) -> str:
+        return "all" if self.colsample_bytree >= 1.0 else str(self.colsample_bytree)
+
+
+def grid() -> list[BoostParams]:
+    """All parameter sets of the search grid, in grid order."""
+    keys = list(SEARCH_GRID)
+    return [BoostParams(**dict(zip(keys, vals))) for vals in itertools.product(*SEARCH_GRID.values())]
+
+
+def draw_candidates(n: int = N_CANDIDATES, seed: int = SEED) -> list[BoostParams]:
+    """``n`` distinct parameter sets drawn from the grid with ``seed``."""
+    sets = grid()
+    picks = random.Random(seed).sample(range(len(sets)), min(n, len(sets)))
+    return [sets[i] for i in picks]
+
+
+def assembled(df: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
+    """Rows with the feature vector assembled once (for repeated fits)."""
+    vec = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
+    return vec.transform(df.select(*[F.col(quote(c)) for c in dict.fromkeys(keep + features)])).select(
+        *[F.col(quote(c)) for c in keep], "features"
+    )
+
+
+def regressor(params: BoostParams, label: str, seed: int = SEED) -> GBTRegressor:
+    return GBTRegressor(
+        featuresCol="features",
+        labelCol=label,
+        predictionCol="prediction",
+        lossType="squared",
+        maxIter=params.n_estimators,
+        maxDepth=params.max_depth,
+        stepSize=params.learning_rate,
+        subsamplingRate=params.subsample,
+        featureSubsetStrategy=params.feature_subset(),
+        seed=seed,
+        cacheNodeIds=True,
+        checkpointInterval=10,
+    )
+
+
+def classifier(params: BoostParams, label: str, seed: int = SEED) -> GBTClassifier:
+    return GBTClassifier(
+        featuresCol="features",
+        labelCol=label,
+        predictionCol="_pred",
+        probabilityCol="_prob",
+        rawPredictionCol="_raw",
+        lossType="logistic",
+        maxIter=params.n_estimators,
+        maxDepth=params.max_depth,
+        stepSize=params.learning_rate,
+        subsamplingRate=params.subsample,
+        featureSubsetStrategy=params.feature_subset(),
+        seed=seed,
+        cacheNodeIds=True,
+        checkpointInterval=10,
+    )
+
+
+def fit_regression(train: DataFrame, features: list[str], label: str, params: BoostParams, seed: int = SEED) -> PipelineModel:
+    """Assemble features and fit boosted regression trees (squared error)."""
+    vec = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
+    return Pipeline(stages=[vec, regressor(params, label, seed)]).fit(train)
+
+
+def fit_binary(train: DataFrame, features: list[str], label: str, params: BoostParams, seed: int = SEED) -> PipelineModel:
+    """Boosted trees with logistic loss on a 0/1 double label."""
+    vec = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
+    return Pipeline(stages=[vec, classifier(params, label, seed)]).fit(train)
+
+
+def positive_probability(scored: DataFrame, out: str = "probability") -> DataFrame:
+    """Probability of the positive class from a two-class model's output."""
+    return scored.withColumn(out, vector_to_array(F.col("_prob")).getItem(1)).drop("_prob", "_raw", "_pred", "features")
+
+
+@dataclass
+class ManyClassModel:
+    """One two-class model per class; probabilities normalised across classes."""
+
+    classes: list[str]
+    models: list[PipelineModel]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        scored = df
+        for i, m in enumerate(self.models):
+            scored = m.transform(scored)
+            scored = scored.withColumn(f"_p{i}", vector_to_array(F.col("_prob")).getItem(1)).drop(
+                "_prob", "_raw", "_pred", "features"
+            )
+        probs = F.array(*[F.col(f"_p{i}") for i in range(len(self.models))])
+        total = F.aggregate(probs, F.lit(0.0), lambda acc, x: acc + x)
+        norm = F.transform(probs, lambda x: F.when(total > 0, x / total).otherwise(F.lit(1.0 / len(self.models))))
+        best = F.array_position(norm, F.array_max(norm)) - 1
+        labels = F.array(*[F.lit(c) for c in self.classes])
+        out = scored.withColumn("class_probabilities", norm)
+        out = out.withColumn("prediction", F.get(labels, best.cast("int"))).withColumn(
+            "probability", F.array_max("class_probabilities")
+        )
+        return out.drop(*[f"_p{i}" for i in range(len(self.models))])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame([(i, c) for i, c in enumerate(self.classes)], "i int, label string").write.mode(
+            "overwrite"
+        ).parquet(f"{path}/classes")
+        for i, m in enumerate(self.models):
+            m.write().overwrite().save(f"{path}/model_{i}")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "ManyClassModel":
+        classes = [r["label"] for r in spark.read.parquet(f"{path}/classes").orderBy("i").collect()]
+        return ManyClassModel(classes, [PipelineModel.load(f"{path}/model_{i}") for i in range(len(classes))])
+
+
+def fit_many_class(
+    train: DataFrame,
+    features: list[str],
+    label: str,
+    params: BoostParams,
+    seed: int = SEED,
+    threads: int = 4,
+) -> ManyClassModel:
+    """One-versus-rest boosted trees over the sorted class labels."""
+    classes = sorted(r[0] for r in train.select(label).distinct().collect())
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit_one(c: str) -> PipelineModel:
+        data = cached.withColumn("_y", (F.col(label) == F.lit(c)).cast("double"))
+        return fit_binary(data, features, "_y", params, seed)
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            models = list(pool.map(fit_one, classes))
+    finally:
+        cached.unpersist()
+    return ManyClassModel(classes, models)
+
+
+def importances(model: PipelineModel | ManyClassModel, features: list[str]) -> list[tuple[str, float]]:
+    """Feature importances (averaged over classes for a many-class model)."""
+    if isinstance(model, ManyClassModel):
+        vecs = [m.stages[-1].featureImportances.toArray() for m in model.models]
+        avg = [sum(v[i] for v in vecs) / len(vecs) for i in range(len(features))]
+        return list(zip(features, avg))
+    return list(zip(features, model.stages[-1].featureImportances.toArray().tolist()))
+
+
+def rmse_of(scored: DataFrame, label: str, prediction: str = "prediction") -> float:
+    err = F.col(label) - F.col(prediction)
+    return float(scored.agg(F.sqrt(F.avg(err * err))).first()[0])
+
+
+def random_search(
+    features: list[str],
+    label: str,
+    folds: list[tuple[DataFrame, DataFrame]],
+    candidates: list[BoostParams],
+    seed: int = SEED,
+    threads: int = 4,
+) -> list[dict]:
+    """Mean negative RMSE over ``folds`` (train, validation pairs) for every
+    candidate; fits run concurrently from a driver thread pool."""
+    jobs = [(ci, fi) for ci in range(len(candidates)) for fi in range(len(folds))]
+
+    def run(job: tuple[int, int]) -> tuple[int, int, float]:
+        ci, fi = job
+        train, valid = folds[fi]
+        model = fit_regression(train, features, label, candidates[ci], seed)
+        return ci, fi, -rmse_of(model.transform(valid), label)
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        results = list(pool.map(run, jobs))
+    scores: dict[int, list[float]] = {}
+    for ci, _, s in results:
+        scores.setdefault(ci, []).append(s)
+    rows = []
+    for ci, p in enumerate(candidates):
+        vals = scores.get(ci, [])
+        rows.append({"candidate": ci, "params": p, "mean_score": sum(vals) / len(vals) if vals else None})
+    best = max((r for r in rows if r["mean_score"] is not None), key=lambda r: (r["mean_score"], -r["candidate"]))
+    for r in rows:
+        r["is_best"] = r["candidate"] == best["candidate"]
+    return rows
