@@ -88,12 +88,10 @@ def regressor(params: BoostParams, label: str, seed: int = SEED) -> GBTRegressor
 
 
 def classifier(params: BoostParams, label: str, seed: int = SEED) -> GBTClassifier:
-    return GBTClassifier(
+    model = GBTClassifier(
         featuresCol="features",
         labelCol=label,
         predictionCol="_pred",
-        probabilityCol="_prob",
-        rawPredictionCol="_raw",
         lossType="logistic",
         maxIter=params.n_estimators,
         maxDepth=params.max_depth,
@@ -104,6 +102,7 @@ def classifier(params: BoostParams, label: str, seed: int = SEED) -> GBTClassifi
         cacheNodeIds=True,
         checkpointInterval=10,
     )
+    return model.setProbabilityCol("_prob").setRawPredictionCol("_raw")
 
 
 def fit_regression(train: DataFrame, features: list[str], label: str, params: BoostParams, seed: int = SEED) -> PipelineModel:

@@ -197,12 +197,14 @@ def split_ordered(spark: SparkSession, folder: str) -> DataFrame:
     return split.select("rank", "reading_id", "received_at", "split")
 
 
-TIE_BREAKERS = [F.col("received_at"), F.col("temperature").asc_nulls_first()]
+def tie_breakers():
+    """Order after the shuffle hash and the reading id."""
+    return [F.col("received_at"), F.col("temperature").asc_nulls_first()]
 
 
 def shuffled(spark: SparkSession, folder: str):
     rows = target_rows(spark, folder)
-    return S.split_random(rows, "reading_id", TIE_BREAKERS, seed=42)
+    return S.split_random(rows, "reading_id", tie_breakers(), seed=42)
 
 
 def split_random(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +215,7 @@ def split_random(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified(spark: SparkSession, folder: str):
     rows = target_rows(spark, folder, "raining")
-    return S.split_stratified(rows, "raining", "reading_id", TIE_BREAKERS, seed=42)
+    return S.split_stratified(rows, "raining", "reading_id", tie_breakers(), seed=42)
 
 
 def split_stratified(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1,74 @@
+"""Boosted trees on a planted rule: better than a constant, reproducible,
+probabilities that sum to one, and the search picks one best candidate."""
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from tabwise.operators import models as MO
+
+
+def _planted(spark, n=600):
+    # Made-up rows: the target depends on month and a flag, plus small noise.
+    rng = random.Random(3)
+    rows = []
+    for i in range(n):
+        month = 1 + i % 12
+        flag = rng.random() < 0.5
+        noise = rng.random()
+        y = 10.0 * month + (50.0 if flag else 0.0) + noise
+        cls = ["q1", "q2", "q3", "q4"][(month - 1) // 3]
+        rows.append((i, float(month), float(flag), rng.random(), y, cls))
+    return spark.createDataFrame(rows, "k long, f0 double, f1 double, f2 double, y double, c string")
+
+
+def test_regression_beats_constant_and_repeats(spark):
+    df = _planted(spark)
+    params = MO.BoostParams(n_estimators=10, max_depth=3, learning_rate=0.3)
+    model = MO.fit_regression(df, ["f0", "f1", "f2"], "y", params)
+    scored = model.transform(df)
+    mae = scored.agg(F.avg(F.abs(F.col("y") - F.col("prediction")))).first()[0]
+    mean = df.agg(F.avg("y")).first()[0]
+    base = df.agg(F.avg(F.abs(F.col("y") - F.lit(mean)))).first()[0]
+    assert mae < 0.5 * base
+    again = MO.fit_regression(df, ["f0", "f1", "f2"], "y", params).transform(df)
+    assert scored.select("k", "prediction").orderBy("k").collect() == again.select("k", "prediction").orderBy("k").collect()
+    top = max(MO.importances(model, ["f0", "f1", "f2"]), key=lambda p: p[1])[0]
+    assert top in ("f0", "f1")
+
+
+def test_many_class_probabilities_sum_to_one(spark):
+    df = _planted(spark)
+    params = MO.BoostParams(n_estimators=5, max_depth=3, learning_rate=0.3)
+    model = MO.fit_many_class(df, ["f0", "f1", "f2"], "c", params, threads=2)
+    scored = model.transform(df)
+    sums = scored.select(F.aggregate("class_probabilities", F.lit(0.0), lambda a, x: a + x).alias("s")).collect()
+    assert all(abs(r.s - 1.0) < 1e-6 for r in sums)
+    acc = scored.agg(F.avg((F.col("prediction") == F.col("c")).cast("double"))).first()[0]
+    assert acc > 0.9
+
+
+def test_candidates_are_distinct_grid_members():
+    cands = MO.draw_candidates(10, 42)
+    assert len(set(cands)) == 10
+    assert all(c in MO.grid() for c in cands)
+    assert len(MO.grid()) == 108
+    assert cands == MO.draw_candidates(10, 42)
+
+
+def test_search_on_time_folds(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    from tabwise.plans.modelling import search
+
+    df = _planted(spark).withColumn("rank", F.col("k"))
+    vec = VectorAssembler(inputCols=["f0", "f1", "f2"], outputCol="features").transform(df).select("rank", "y", "features")
+    cands = [MO.BoostParams(3, 2, 0.1), MO.BoostParams(6, 2, 0.1), MO.BoostParams(4, 3, 0.3)]
+    rows = search(vec, 600, "y", cands, 3, 42, 2)
+    assert sum(r["is_best"] for r in rows) == 1
+    assert all(r["mean_score"] < 0 for r in rows)
+    # the shared fit gives the same score as fitting the shorter model alone
+    folded_score = rows[0]["mean_score"]
+    alone = search(vec, 600, "y", cands[:1], 3, 42, 1)[0]["mean_score"]
+    assert folded_score == pytest.approx(alone, rel=1e-9)
