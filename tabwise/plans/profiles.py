@@ -206,3 +206,27 @@ def inspect_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of the loaded readings: type, kind, missing and distinct counts,
     identifier flag and the detected timestamp and target."""
     return inspect_frame(load_readings(spark, folder))
+
+
+# SQL restatements (DuckDB, over a view named readings), used to test the jobs.
+DATASET_SUMMARY_SQL = """SELECT count(*) AS n_rows, 14 AS n_columns, (
+  count(*) FILTER (WHERE reading_id IS NULL) + count(*) FILTER (WHERE station_code IS NULL)
+  + count(*) FILTER (WHERE recorded_at IS NULL) + count(*) FILTER (WHERE received_at IS NULL)
+  + count(*) FILTER (WHERE source IS NULL) + count(*) FILTER (WHERE humidity IS NULL OR isnan(humidity))
+  + count(*) FILTER (WHERE pressure_hpa IS NULL) + count(*) FILTER (WHERE wind_speed_ms IS NULL OR isnan(wind_speed_ms))
+  + count(*) FILTER (WHERE wind_dir IS NULL) + count(*) FILTER (WHERE precip_mm IS NULL OR isnan(precip_mm))
+  + count(*) FILTER (WHERE raining IS NULL) + count(*) FILTER (WHERE condition IS NULL)
+  + count(*) FILTER (WHERE temperature IS NULL OR isnan(temperature)) + count(*) FILTER (WHERE note IS NULL)
+)::BIGINT AS n_missing FROM readings"""
+
+
+def _tokens_sql() -> str:
+    listed = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    parts = [
+        f"SELECT '{c}' AS column_name, {c} AS token, count(*) AS n FROM readings WHERE {c} IN ({listed}) GROUP BY {c}"
+        for c in ("station_code", "recorded_at", "source", "pressure_hpa", "wind_dir", "condition", "note")
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_MISSING_TOKENS_SQL = _tokens_sql()

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwise.functions.timestamps import duckdb_timestamp_sql as _ts_sql
 from tabwise.functions.timestamps import parse_timestamp_text
 from tabwise.operators import diagnostics as D
 from tabwise.operators import features as FE
@@ -17,6 +18,7 @@ from tabwise.operators.quantiles import approx_quantiles
 from tabwise.plans.baseline import time_order
 from tabwise.session import workspace
 from tabwise.sources import csv_files
+from tabwise.sources.readings import LOADED_READINGS_SQL as _LOADED
 from tabwise.sources.readings import (
     MEASUREMENT_COLUMNS,
     TARGET_COLUMN,
@@ -352,3 +354,39 @@ def merge_reading_corrections(spark: SparkSession, folder: str, output: str | No
     table.reset()
     table.merge(raw_readings(spark, folder))
     return table.read().select(*CURRENT_COLUMNS, "n_versions")
+
+
+# SQL restatements (DuckDB, over a view named readings), used to test the jobs.
+
+LOAD_READINGS_SQL = _LOADED
+
+COERCE_TIMESTAMP_SQL = f"SELECT reading_id, received_at, recorded_at, {_ts_sql('recorded_at')} AS recorded_ts FROM readings"
+
+CALENDAR_FEATURES_SQL = f"""SELECT reading_id, received_at, ts AS recorded_ts, year(ts)::INT AS Year, month(ts)::INT AS Month,
+  day(ts)::INT AS Day, hour(ts)::INT AS Hour, (isodow(ts) - 1)::INT AS DayOfWeek
+FROM (SELECT *, {_ts_sql('recorded_at')} AS ts FROM readings)"""
+
+DROP_DUPLICATES_SQL = "SELECT DISTINCT * FROM readings"
+
+DROP_NULL_TARGETS_SQL = f"""WITH l AS ({_LOADED})
+SELECT 'temperature' AS target, count(*) AS n_rows, count(*) FILTER (WHERE temperature IS NULL) AS n_dropped,
+  count(temperature) AS n_kept FROM l
+UNION ALL SELECT 'raining', count(*), count(*) FILTER (WHERE raining IS NULL), count(raining) FROM l
+UNION ALL SELECT 'condition', count(*), count(*) FILTER (WHERE condition IS NULL), count(condition) FROM l
+UNION ALL SELECT 'humidity', count(*), count(*) FILTER (WHERE humidity IS NULL), count(humidity) FROM l"""
+
+SPLIT_ORDERED_SQL = f"""WITH r AS (
+  SELECT reading_id, received_at, row_number() OVER (ORDER BY recorded_at ASC NULLS FIRST, reading_id, received_at,
+         temperature ASC NULLS FIRST) - 1 AS rank, count(*) OVER () AS n
+  FROM ({_LOADED}) WHERE temperature IS NOT NULL)
+SELECT rank, reading_id, received_at, CASE WHEN rank < floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM r"""
+
+SPLIT_RANDOM_SQL = f"""WITH h AS (
+  SELECT *, ('0x' || substr(md5('42:' || CAST(reading_id AS VARCHAR)), 1, 15))::BIGINT AS h
+  FROM ({_LOADED}) WHERE temperature IS NOT NULL),
+r AS (SELECT *, row_number() OVER (ORDER BY h, reading_id, received_at, temperature ASC NULLS FIRST) - 1 AS rank,
+      count(*) OVER () AS n FROM h)
+SELECT rank, reading_id, received_at, h, CASE WHEN rank < ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split FROM r"""
+
+PREVIEW_SQL = f"""SELECT row_number() OVER (ORDER BY received_at, reading_id, temperature ASC NULLS FIRST)::INT AS rank, *
+FROM ({_LOADED}) ORDER BY received_at, reading_id, temperature ASC NULLS FIRST LIMIT 5"""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from tabwise.plans import baseline, runs
+from tabwise.plans import baseline, profiles, readings, runs
 
 RUN_QUERIES = [
     "residuals", "mae", "rmse", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1",
@@ -25,3 +25,19 @@ def test_run_queries(spark, data_root, folder_name, name):
 def test_baseline(spark, data_root, folder_name):
     folder = os.path.join(data_root, folder_name)
     assert_same(baseline.baseline_time_slice(spark, folder), duck(folder), baseline.BASELINE_TIME_SLICE_SQL)
+
+
+READINGS_QUERIES = [
+    (readings, "load_readings"), (readings, "coerce_timestamp"), (readings, "calendar_features"),
+    (readings, "drop_duplicates"), (readings, "drop_null_targets"), (readings, "split_ordered"),
+    (readings, "split_random"), (readings, "preview"), (profiles, "dataset_summary"),
+    (profiles, "null_missing_tokens"),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("module,name", READINGS_QUERIES)
+def test_readings_queries(spark, data_root, folder_name, module, name):
+    folder = os.path.join(data_root, folder_name)
+    fn = {"load_readings": readings.load_readings}.get(name) or getattr(module, name)
+    assert_same(fn(spark, folder), duck(folder), getattr(module, name.upper() + "_SQL"))
