@@ -216,9 +216,15 @@ def fit_preparation(
     max_categories: int = MAX_CATEGORIES,
     scale: bool = True,
     identifier_rows: DataFrame | None = None,
+    parts: frozenset[str] = frozenset({"medians", "modes", "categories", "scaler"}),
 ) -> Preparation:
     """Fit the preparation on ``df`` (already deduplicated and typed).
 
+    ``parts`` limits the fit to some statistics (roles are always fitted):
+    ``medians``, ``modes``, ``categories`` (needs modes) and ``scaler``
+    (needs all the others). A partial fit is for reporting, not for
+    ``transform``.
+
     Identifiers are measured on ``identifier_rows`` (default ``df``) after the
     calendar fields are added; the target and the timestamp are never
     dropped, and the timestamp is kept for ordering but never a feature.
@@ -227,12 +233,16 @@ def fit_preparation(
     calendar = calendar_names(df.columns) if timestamp else {}
     with_cal = with_calendar(df, timestamp, calendar).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _fit(with_cal, identifier_rows, target, timestamp, keys, calendar, max_categories, scale)
+        return _fit(with_cal, identifier_rows, target, timestamp, keys, calendar, max_categories, scale, parts)
     finally:
         with_cal.unpersist()
 
 
-def _fit(with_cal, identifier_rows, target, timestamp, keys, calendar, max_categories, scale) -> Preparation:
+def _fit(with_cal, identifier_rows, target, timestamp, keys, calendar, max_categories, scale, parts) -> Preparation:
+    if "scaler" in parts and scale:
+        parts = frozenset(parts | {"medians", "modes", "categories"})
+    if "categories" in parts:
+        parts = frozenset(parts | {"modes"})
     measured = with_calendar(identifier_rows, timestamp, calendar) if identifier_rows is not None else with_cal
     distinct = distinct_counts(measured)
     n_rows = measured.count()
@@ -247,12 +257,12 @@ def _fit(with_cal, identifier_rows, target, timestamp, keys, calendar, max_categ
     roles = {c: role_of(types[c], int(non_null[f"_{i}"]) > 0) for i, c in enumerate(candidates)}
     numeric = [c for c, r in roles.items() if r == "numeric"]
     cat_bool = [c for c, r in roles.items() if r in ("categorical", "boolean")]
-    medians = exact_medians(with_cal, numeric) if numeric else {}
+    medians = exact_medians(with_cal, numeric) if numeric and "medians" in parts else {}
     missing = with_cal.agg(
         *[F.count_if(_c(c).isNull()).alias(f"_{i}") for i, c in enumerate(numeric)] or [F.lit(0)]
     ).first()
     numeric_missing = {c: int(missing[f"_{i}"]) for i, c in enumerate(numeric)}
-    mode_info = modes(with_cal, cat_bool)
+    mode_info = modes(with_cal, cat_bool) if "modes" in parts else {c: (None, 0, 0) for c in cat_bool}
     prep = Preparation(
         target=target,
         timestamp=timestamp,
@@ -270,8 +280,9 @@ def _fit(with_cal, identifier_rows, target, timestamp, keys, calendar, max_categ
         categorical_missing={c: v[2] for c, v in mode_info.items()},
         scale=scale,
     )
-    prep.categories = fit_categories(with_cal, prep, max_categories)
-    if scale:
+    if "categories" in parts:
+        prep.categories = fit_categories(with_cal, prep, max_categories)
+    if scale and "scaler" in parts:
         fit_scaler(with_cal, prep)
     return prep
 

@@ -84,10 +84,13 @@ def prepared_input(spark: SparkSession, folder: str) -> DataFrame:
     return load_readings(spark, folder)
 
 
-def fitted_on_all(spark: SparkSession, folder: str) -> FE.Preparation:
-    """Preparation of the loaded readings fitted on all rows (targets temperature,
-    timestamp recorded_at)."""
-    return FE.fit_preparation(prepared_input(spark, folder), TARGET_COLUMN, TIMESTAMP_COLUMN, keys=[])
+def fitted_on_all(spark: SparkSession, folder: str, parts: frozenset[str] | None = None) -> FE.Preparation:
+    """Preparation of the loaded readings fitted on all rows (target temperature,
+    timestamp recorded_at), limited to the statistics in ``parts``."""
+    loaded = prepared_input(spark, folder)
+    if parts is None:
+        return FE.fit_preparation(loaded, TARGET_COLUMN, TIMESTAMP_COLUMN, keys=[])
+    return FE.fit_preparation(loaded, TARGET_COLUMN, TIMESTAMP_COLUMN, keys=[], parts=parts)
 
 
 def drop_identifiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,19 +116,19 @@ def select_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fitted_roles(spark: SparkSession, folder: str) -> FE.Preparation:
-    return fitted_on_all(spark, folder)
+    return fitted_on_all(spark, folder, frozenset())
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median and null count of every numeric feature of the prepared readings."""
-    prep = fitted_on_all(spark, folder)
+    prep = fitted_on_all(spark, folder, frozenset({"medians"}))
     rows = [(c, prep.numeric_missing[c], prep.medians.get(c)) for c in prep.numeric()]
     return spark.createDataFrame(rows, "column_name string, n_missing bigint, median double")
 
 
 def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Mode, its count and the null count of every text and boolean feature."""
-    prep = fitted_on_all(spark, folder)
+    prep = fitted_on_all(spark, folder, frozenset({"modes"}))
     cols = prep.categorical() + prep.boolean()
     cols = [c for c in prep.roles if c in cols]
     rows = [(c, prep.categorical_missing[c], prep.modes[c], prep.mode_counts[c]) for c in cols]
@@ -134,7 +137,7 @@ def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Kept categories of each text feature, with rank, count and output column name."""
-    prep = fitted_on_all(spark, folder)
+    prep = fitted_on_all(spark, folder, frozenset({"categories"}))
     rows = []
     for c in prep.categorical():
         for i, (value, name, n) in enumerate(prep.categories.get(c, [])):
@@ -144,15 +147,22 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and population standard deviation of every numeric feature after median fill."""
-    prep = fitted_on_all(spark, folder)
-    rows = [(c, prep.means.get(c), prep.stds.get(c)) for c in prep.numeric()]
+    prep = fitted_on_all(spark, folder, frozenset({"medians"}))
+    numeric = prep.numeric()
+    loaded = FE.with_calendar(prepared_input(spark, folder), TIMESTAMP_COLUMN, prep.calendar)
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(prep.medians.get(c)).cast("double")) for c in numeric}
+    aggs = []
+    for i, c in enumerate(numeric):
+        aggs += [F.avg(filled[c]).alias(f"m{i}"), F.stddev_pop(filled[c]).alias(f"s{i}")]
+    row = loaded.agg(*aggs).first() if aggs else None
+    rows = [(c, row[f"m{i}"], row[f"s{i}"]) for i, c in enumerate(numeric)]
     return spark.createDataFrame(rows, "column_name string, mean double, std double")
 
 
 def preprocess_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row: target, timestamp, repeats removed, identifier columns removed, strategies."""
     n_raw = raw_readings(spark, folder).count()
-    prep = fitted_on_all(spark, folder)
+    prep = fitted_on_all(spark, folder, frozenset())
     row = (
         TARGET_COLUMN,
         TIMESTAMP_COLUMN,
