@@ -400,3 +400,83 @@ SELECT rank, reading_id, received_at, h, CASE WHEN rank < ceil(0.2 * n) THEN 'te
 
 PREVIEW_SQL = f"""SELECT row_number() OVER (ORDER BY received_at, reading_id, temperature ASC NULLS FIRST)::INT AS rank, *
 FROM ({_LOADED}) ORDER BY received_at, reading_id, temperature ASC NULLS FIRST LIMIT 5"""
+
+MERGE_READING_CORRECTIONS_SQL = """WITH d AS (SELECT DISTINCT * FROM readings),
+r AS (SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY received_at DESC, temperature DESC NULLS LAST,
+        recorded_at DESC NULLS LAST) AS rn, count(*) OVER (PARTITION BY reading_id) AS nv FROM d)
+SELECT reading_id, station_code, recorded_at, received_at, temperature, humidity, condition, nv::BIGINT AS n_versions
+FROM r WHERE rn = 1"""
+
+_MEASURES = f"""l AS ({_LOADED}),
+v AS ({' UNION ALL '.join(f"SELECT '{c}' AS c, {c} AS x FROM l WHERE {c} IS NOT NULL" for c in MEASUREMENT_COLUMNS)})"""
+
+COLUMN_HISTOGRAM_SQL = f"""WITH {_MEASURES},
+s AS (SELECT c, min(x) AS lo, max(x) AS hi FROM v GROUP BY c),
+bins AS (SELECT c, lo, hi, b.range AS bin FROM s, range(30) b WHERE hi > lo OR b.range = 0),
+e AS (SELECT *, lo + bin * ((hi - lo) / 30) AS lower, lo + (bin + 1) * ((hi - lo) / 30) AS upper FROM bins)
+SELECT c AS column_name, bin::INT AS bin, CASE WHEN hi = lo THEN lo ELSE lower END AS lower,
+  CASE WHEN hi = lo THEN lo ELSE upper END AS upper,
+  (SELECT count(*) FROM v WHERE v.c = e.c AND (e.hi = e.lo OR (v.x >= e.lower AND
+    (v.x < e.upper OR (e.bin = 29 AND v.x = e.hi)))))::BIGINT AS n
+FROM e"""
+
+BOX_SUMMARY_SQL = f"""WITH {_MEASURES},
+q AS (SELECT c, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS med,
+      quantile_cont(x, 0.75) AS q3 FROM v GROUP BY c)
+SELECT q.c AS column_name, n::BIGINT AS n, q1, med AS median, q3,
+  min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+  max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+  count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1))::BIGINT AS n_outliers
+FROM q JOIN v USING (c) GROUP BY q.c, n, q1, med, q3"""
+
+
+def _corr_sql() -> str:
+    cols = list(CORRELATION_COLUMNS)
+    parts = []
+    for a in cols:
+        for b in cols:
+            both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+            value = (
+                f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND var_pop({a}) FILTER (WHERE {both}) > 0 "
+                f"AND var_pop({b}) FILTER (WHERE {both}) > 0 THEN "
+                + ("1.0" if a == b else f"corr({a}, {b}) FILTER (WHERE {both})")
+                + " END"
+            )
+            parts.append(
+                f"SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) FILTER (WHERE {both})::BIGINT AS n, "
+                f"{value} AS corr FROM l"
+            )
+    return f"WITH l AS ({_LOADED})\n" + "\nUNION ALL ".join(parts)
+
+
+CORRELATION_MATRIX_SQL = _corr_sql()
+
+_STRATA = f"""h AS (SELECT *, ('0x' || substr(md5('42:' || CAST(reading_id AS VARCHAR)), 1, 15))::BIGINT AS h
+      FROM ({_LOADED}) WHERE raining IS NOT NULL),
+c AS (SELECT raining, count(*) AS cnt FROM h GROUP BY raining),
+t AS (SELECT sum(cnt) AS n, ceil(0.2 * sum(cnt))::BIGINT AS tq FROM c),
+b AS (SELECT raining, cnt, (tq * cnt) // n AS base, (tq * cnt) % n AS rem, tq FROM c, t),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, raining) AS rr, tq - sum(base) OVER () AS lft FROM b),
+quota AS (SELECT raining, cnt, base + CASE WHEN rr <= lft THEN 1 ELSE 0 END AS q FROM r),
+ranked AS (SELECT h.*, row_number() OVER (PARTITION BY h.raining ORDER BY h, reading_id, received_at,
+           temperature ASC NULLS FIRST) - 1 AS class_rank, quota.q, quota.cnt FROM h JOIN quota USING (raining))"""
+
+SPLIT_STRATIFIED_SQL = f"""WITH {_STRATA}
+SELECT reading_id, received_at, raining, class_rank, CASE WHEN class_rank < q THEN 'test' ELSE 'train' END AS split
+FROM ranked"""
+
+FOLDS_STRATIFIED_SQL = f"""WITH {_STRATA},
+tr AS (SELECT * FROM ranked WHERE class_rank >= q)
+SELECT (row_number() OVER (ORDER BY raining, h, reading_id, received_at, temperature ASC NULLS FIRST) - 1) AS train_rank,
+  reading_id, received_at, raining,
+  ((row_number() OVER (ORDER BY raining, h, reading_id, received_at, temperature ASC NULLS FIRST) - 1) % 5)::INT AS fold
+FROM tr"""
+
+FOLDS_KFOLD_SQL = f"""WITH s AS ({SPLIT_RANDOM_SQL}), n AS (SELECT count(*) FILTER (WHERE split = 'test') AS nt FROM s)
+SELECT rank - nt AS train_rank, reading_id, received_at, ((rank - nt) % 5)::INT AS fold
+FROM s, n WHERE split = 'train'"""
+
+FOLDS_TIME_SERIES_SQL = f"""WITH s AS ({SPLIT_ORDERED_SQL}), m AS (SELECT count(*) AS m FROM s WHERE split = 'train'),
+p AS (SELECT m, m // 6 AS t, m - 5 * (m // 6) AS b FROM m WHERE m >= 6)
+SELECT rank, reading_id, received_at, CASE WHEN rank < b THEN -1 ELSE ((rank - b) // t) END::INT AS fold
+FROM s, p WHERE split = 'train'"""

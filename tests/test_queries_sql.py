@@ -31,7 +31,9 @@ READINGS_QUERIES = [
     (readings, "load_readings"), (readings, "coerce_timestamp"), (readings, "calendar_features"),
     (readings, "drop_duplicates"), (readings, "drop_null_targets"), (readings, "split_ordered"),
     (readings, "split_random"), (readings, "preview"), (profiles, "dataset_summary"),
-    (profiles, "null_missing_tokens"),
+    (profiles, "null_missing_tokens"), (readings, "merge_reading_corrections"), (readings, "column_histogram"),
+    (readings, "box_summary"), (readings, "correlation_matrix"), (readings, "split_stratified"),
+    (readings, "folds_stratified"), (readings, "folds_kfold"), (readings, "folds_time_series"),
 ]
 
 
