@@ -38,7 +38,8 @@ def value_text(name: str, dtype: T.DataType) -> Column:
     """A column's value as exact text for counting distinct values; NaN as null."""
     col = _col(name)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return nan_to_null(col).cast("string")
+        # -0.0 and 0.0 are one value; their texts differ.
+        return nan_to_null(F.when(col == 0, F.lit(0.0)).otherwise(col)).cast("string")
     if isinstance(dtype, T.BinaryType):
         return F.base64(col)
     if isinstance(dtype, T.StringType):

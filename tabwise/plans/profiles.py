@@ -230,3 +230,31 @@ def _tokens_sql() -> str:
 
 
 NULL_MISSING_TOKENS_SQL = _tokens_sql()
+
+_READINGS_COLUMNS = (
+    ("reading_id", False), ("station_code", False), ("recorded_at", False), ("received_at", False),
+    ("source", False), ("humidity", True), ("pressure_hpa", False), ("wind_speed_ms", True), ("wind_dir", False),
+    ("precip_mm", True), ("raining", False), ("condition", False), ("temperature", True), ("note", False),
+)
+
+
+def _identifiers_sql() -> str:
+    parts = []
+    for c, floating in _READINGS_COLUMNS:
+        v = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if floating else c
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) AS n_rows, "
+            f"(count(DISTINCT {v}) + max(CASE WHEN {v} IS NULL THEN 1 ELSE 0 END))::BIGINT AS n_distinct FROM readings"
+        )
+    body = "\nUNION ALL ".join(parts)
+    return f"SELECT column_name, n_rows, n_distinct, n_distinct >= 0.95 * n_rows AS is_identifier FROM ({body})"
+
+
+DETECT_IDENTIFIERS_SQL = _identifiers_sql()
+
+DUPLICATE_COUNT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_distinct, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_duplicates"
+    for t in SERVICE_TABLES
+)
