@@ -340,7 +340,8 @@ def current_versions(versions: DataFrame) -> DataFrame:
     """Latest version of each reading from its distinct rows.
 
     The winner has the latest received_at; ties go to the larger temperature
-    (null lowest, NaN highest), then the larger recorded_at text. One max over
+    (null lowest, NaN highest), then the larger recorded_at text, then the
+    larger station code, humidity and condition (null lowest). One max over
     a struct per reading, combined map-side, so a reading with very many
     versions is no hot spot.
     """
@@ -403,7 +404,8 @@ FROM ({_LOADED}) ORDER BY received_at, reading_id, temperature ASC NULLS FIRST L
 
 MERGE_READING_CORRECTIONS_SQL = """WITH d AS (SELECT DISTINCT * FROM readings),
 r AS (SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY received_at DESC, temperature DESC NULLS LAST,
-        recorded_at DESC NULLS LAST) AS rn, count(*) OVER (PARTITION BY reading_id) AS nv FROM d)
+        recorded_at DESC NULLS LAST, station_code DESC NULLS LAST, humidity DESC NULLS LAST,
+        condition DESC NULLS LAST) AS rn, count(*) OVER (PARTITION BY reading_id) AS nv FROM d)
 SELECT reading_id, station_code, recorded_at, received_at, temperature, humidity, condition, nv::BIGINT AS n_versions
 FROM r WHERE rn = 1"""
 
