@@ -3,6 +3,8 @@ and distinct counts, repeated rows, missing-value tokens and detected roles."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,7 @@ from tabwise.operators.profiling import (
     profile,
     profile_frame,
 )
-from tabwise.session import read_table
+from tabwise.session import read_table, workspace
 from tabwise.sources.readings import load_readings, raw_readings
 
 # The tables of the weather modelling service, in report order.
@@ -202,10 +204,20 @@ def inspect_frame(df: DataFrame) -> DataFrame:
     return profile_frame(df.sparkSession, prof)
 
 
-def inspect_readings(spark: SparkSession, folder: str) -> DataFrame:
+def inspect_readings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Profile of the loaded readings: type, kind, missing and distinct counts,
-    identifier flag and the detected timestamp and target."""
-    return inspect_frame(load_readings(spark, folder))
+    identifier flag and the detected timestamp and target.
+
+    Also writes the dataset summary (rows, columns, missing cells) and the
+    five-row preview under ``<workspace>/reports/inspect``.
+    """
+    from tabwise.plans.readings import preview
+
+    loaded = load_readings(spark, folder)
+    out = os.path.join(workspace(spark, folder, output), "reports", "inspect")
+    dataset_summary_of(loaded).write.mode("overwrite").parquet(os.path.join(out, "summary"))
+    preview(spark, folder).write.mode("overwrite").parquet(os.path.join(out, "preview"))
+    return inspect_frame(loaded)
 
 
 # SQL restatements (DuckDB, over a view named readings), used to test the jobs.
