@@ -41,6 +41,15 @@ def _frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def per_table(spark: SparkSession, folder: str, fn) -> list:
+    """``fn(table_name, frame)`` for every service table, the tables' jobs
+    submitted concurrently; results come back in table order."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(SERVICE_TABLES)) as pool:
+        return list(pool.map(lambda t: fn(t, read_table(spark, folder, t)), SERVICE_TABLES))
+
+
 def dataset_summary_of(df: DataFrame) -> DataFrame:
     n_rows, missing = count_rows_and_missing(df)
     return _frame(
@@ -57,21 +66,22 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per table and column: Spark type, kind and missing count."""
-    rows = []
-    for table in SERVICE_TABLES:
-        df = read_table(spark, folder, table)
+
+    def one(table: str, df: DataFrame) -> list[dict]:
         _, missing = count_rows_and_missing(df)
-        for i, f in enumerate(df.schema.fields):
-            rows.append(
-                {
-                    "table_name": table,
-                    "position": i,
-                    "column_name": f.name,
-                    "spark_type": type_name(f.dataType),
-                    "kind": kind_of(f.dataType),
-                    "n_missing": missing[f.name],
-                }
-            )
+        return [
+            {
+                "table_name": table,
+                "position": i,
+                "column_name": f.name,
+                "spark_type": type_name(f.dataType),
+                "kind": kind_of(f.dataType),
+                "n_missing": missing[f.name],
+            }
+            for i, f in enumerate(df.schema.fields)
+        ]
+
+    rows = [r for part in per_table(spark, folder, one) for r in part]
     return _frame(
         spark,
         rows,
@@ -129,20 +139,22 @@ def timestamp_of(df: DataFrame) -> tuple[str | None, str | None]:
 
 def detect_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Each table's timestamp column, by name keywords or else by values, and the rule used."""
-    rows = []
-    for table in SERVICE_TABLES:
-        ts, rule = timestamp_of(read_table(spark, folder, table))
-        rows.append({"table_name": table, "timestamp_column": ts, "rule": rule})
-    return _frame(spark, rows, "table_name string, timestamp_column string, rule string")
+
+    def one(table: str, df: DataFrame) -> dict:
+        ts, rule = timestamp_of(df)
+        return {"table_name": table, "timestamp_column": ts, "rule": rule}
+
+    return _frame(spark, per_table(spark, folder, one), "table_name string, timestamp_column string, rule string")
 
 
 def detect_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Kind, identifier, timestamp and target flags of every column of every table."""
-    rows = []
-    for table in SERVICE_TABLES:
-        prof = profile(read_table(spark, folder, table))
-        for r in prof.rows(table):
-            rows.append({k: r[k] for k in ("table_name", "column_name", "kind", "is_identifier", "is_timestamp", "is_target")})
+    keys = ("table_name", "column_name", "kind", "is_identifier", "is_timestamp", "is_target")
+
+    def one(table: str, df: DataFrame) -> list[dict]:
+        return [{k: r[k] for k in keys} for r in profile(df).rows(table)]
+
+    rows = [r for part in per_table(spark, folder, one) for r in part]
     return _frame(
         spark,
         rows,
@@ -153,28 +165,26 @@ def detect_roles(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_problem(spark: SparkSession, folder: str) -> DataFrame:
     """Regression or classification for each table's detected target."""
-    rows = []
-    for table in SERVICE_TABLES:
-        df = read_table(spark, folder, table)
+
+    def one(table: str, df: DataFrame) -> dict:
         ts, _ = timestamp_of(df)
         target = choose_target(df.columns, ts)
         n_values = distinct_counts(df, [target], exclude_null=True)[target] if target else None
         dtype = df.schema[target].dataType if target else None
-        rows.append(
-            {"table_name": table, "target": target, "n_values": n_values, "problem": problem_for(dtype, n_values or 0)}
-        )
-    return _frame(spark, rows, "table_name string, target string, n_values bigint, problem string")
+        return {"table_name": table, "target": target, "n_values": n_values, "problem": problem_for(dtype, n_values or 0)}
+
+    return _frame(spark, per_table(spark, folder, one), "table_name string, target string, n_values bigint, problem string")
 
 
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, distinct rows and removable repeats of each table."""
-    rows = []
-    for table in SERVICE_TABLES:
-        df = read_table(spark, folder, table)
+
+    def one(table: str, df: DataFrame) -> dict:
         counts = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
         n_distinct = df.distinct().count()
-        rows.append({"table_name": table, "n_rows": counts, "n_distinct": n_distinct, "n_duplicates": counts - n_distinct})
-    return _frame(spark, rows, "table_name string, n_rows bigint, n_distinct bigint, n_duplicates bigint")
+        return {"table_name": table, "n_rows": counts, "n_distinct": n_distinct, "n_duplicates": counts - n_distinct}
+
+    return _frame(spark, per_table(spark, folder, one), "table_name string, n_rows bigint, n_distinct bigint, n_duplicates bigint")
 
 
 def missing_token_counts(df: DataFrame) -> DataFrame:
