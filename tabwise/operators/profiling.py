@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -187,7 +188,19 @@ class Profile:
 
 
 def profile(df: DataFrame, target: str | None = None, timestamp: str | None = None) -> Profile:
-    """Profile a table and detect its roles; ``target``/``timestamp`` override detection."""
+    """Profile a table and detect its roles; ``target``/``timestamp`` override detection.
+
+    The input is persisted for the few jobs the profile runs, so an upstream
+    shuffle (such as deduplication) runs once.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _profile(cached, target, timestamp)
+    finally:
+        cached.unpersist()
+
+
+def _profile(df: DataFrame, target: str | None, timestamp: str | None) -> Profile:
     schema = df.schema
     n_rows, missing = count_rows_and_missing(df)
     distinct = distinct_counts(df)

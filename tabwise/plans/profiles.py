@@ -221,13 +221,18 @@ def inspect_readings(spark: SparkSession, folder: str, output: str | None = None
     Also writes the dataset summary (rows, columns, missing cells) and the
     five-row preview under ``<workspace>/reports/inspect``.
     """
-    from tabwise.plans.readings import preview
-
-    loaded = load_readings(spark, folder)
-    out = os.path.join(workspace(spark, folder, output), "reports", "inspect")
-    dataset_summary_of(loaded).write.mode("overwrite").parquet(os.path.join(out, "summary"))
-    preview(spark, folder).write.mode("overwrite").parquet(os.path.join(out, "preview"))
-    return inspect_frame(loaded)
+    from tabwise.plans.readings import preview_of
+
+    from pyspark import StorageLevel
+
+    loaded = load_readings(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = os.path.join(workspace(spark, folder, output), "reports", "inspect")
+        dataset_summary_of(loaded).write.mode("overwrite").parquet(os.path.join(out, "summary"))
+        preview_of(loaded).write.mode("overwrite").parquet(os.path.join(out, "preview"))
+        return inspect_frame(loaded)
+    finally:
+        loaded.unpersist()
 
 
 # SQL restatements (DuckDB, over a view named readings), used to test the jobs.

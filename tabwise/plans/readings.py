@@ -282,7 +282,11 @@ def scale_test_rows(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- views and sinks
 def preview(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The five loaded readings that arrived first."""
-    loaded = load_readings(spark, folder)
+    return preview_of(load_readings(spark, folder), k)
+
+
+def preview_of(loaded: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` rows that arrived first (by received_at, reading_id, temperature), ranked."""
     order = [F.col("received_at"), F.col("reading_id"), F.col("temperature").asc_nulls_first()]
     top = loaded.orderBy(*order).limit(k)
     from pyspark.sql import Window
