@@ -55,6 +55,12 @@ def rmse(spark: SparkSession, folder: str) -> DataFrame:
     return regression_by_run(spark, folder).select("run_id", "rmse")
 
 
+def r2(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficient of determination per regression run (1 - SSE/SST; 1 or 0 for a
+    constant actual; null below two rows)."""
+    return regression_by_run(spark, folder).select("run_id", "n", "r2")
+
+
 def classification_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return M.classification_metrics(class_rows(spark, folder), RUN, "actual_class", "predicted_class")
 
@@ -293,6 +299,7 @@ FROM {_V} GROUP BY run_id"""
 
 MAE_SQL = f"SELECT run_id, n, mae FROM ({REGRESSION_BY_RUN_SQL})"
 RMSE_SQL = f"SELECT run_id, rmse FROM ({REGRESSION_BY_RUN_SQL})"
+R2_SQL = f"SELECT run_id, n, r2 FROM ({REGRESSION_BY_RUN_SQL})"
 
 _CLASS_LABELS = f"""c AS (SELECT * FROM {_C} WHERE actual_class IS NOT NULL),
 runs AS (SELECT DISTINCT run_id FROM class_predictions),

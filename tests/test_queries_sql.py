@@ -8,7 +8,7 @@ from compare import assert_same, duck
 from tabwise.plans import baseline, profiles, readings, runs
 
 RUN_QUERIES = [
-    "residuals", "mae", "rmse", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1",
+    "residuals", "mae", "rmse", "r2", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1",
     "confusion_matrix", "fit_trendline", "residual_histogram", "prediction_series", "prediction_sample",
     "class_prediction_sample", "roc_auc", "roc_curve", "metrics_report", "predictions_report",
 ]
