@@ -35,6 +35,9 @@ SEARCH_GRID = {
 }
 N_CANDIDATES = 10
 SEED = 42
+# Memory for split statistics per tree level; more lets each pass over the
+# data grow more nodes, so fewer passes are needed.
+TREE_MEMORY_MB = 1024
 
 
 @dataclass(frozen=True)
@@ -82,7 +85,7 @@ def regressor(params: BoostParams, label: str, seed: int = SEED) -> GBTRegressor
         subsamplingRate=params.subsample,
         featureSubsetStrategy=params.feature_subset(),
         seed=seed,
-        cacheNodeIds=True,
+        maxMemoryInMB=TREE_MEMORY_MB,
         checkpointInterval=10,
     )
 
@@ -99,7 +102,7 @@ def classifier(params: BoostParams, label: str, seed: int = SEED) -> GBTClassifi
         subsamplingRate=params.subsample,
         featureSubsetStrategy=params.feature_subset(),
         seed=seed,
-        cacheNodeIds=True,
+        maxMemoryInMB=TREE_MEMORY_MB,
         checkpointInterval=10,
     )
     return model.setProbabilityCol("_prob").setRawPredictionCol("_raw")

@@ -19,15 +19,24 @@ from tabwise.operators.splits import split_ordered
 from tabwise.sources.readings import LOADED_READINGS_SQL, load_readings
 
 READINGS_TIME_ORDER = ("recorded_at", "reading_id", "received_at", "temperature")
+# Rows equal in the time order but different elsewhere (repeated keys) are
+# ordered by their remaining columns, so the order is total and reproducible.
+READINGS_TIE_BREAKERS = (
+    "station_code", "source", "humidity", "pressure_hpa", "wind_speed_ms", "wind_dir", "precip_mm", "raining",
+    "condition", "note",
+)
+# The same order as a SQL ORDER BY list.
+TIME_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in READINGS_TIME_ORDER + READINGS_TIE_BREAKERS)
 
 
 def time_order(prefix: str = ""):
-    """Order of the readings in time: parsed time (nulls first), then the key."""
-    return [F.col(prefix + c).asc_nulls_first() for c in READINGS_TIME_ORDER]
+    """Order of the readings in time: parsed time (nulls first), then the key,
+    then the remaining columns (all ascending, nulls first)."""
+    return [F.col(prefix + c).asc_nulls_first() for c in READINGS_TIME_ORDER + READINGS_TIE_BREAKERS]
 
 
 def group_mean_baseline(loaded: DataFrame, group: str = "condition", target: str = "temperature") -> DataFrame:
-    rows = loaded.where(F.col(target).isNotNull()).select("reading_id", "received_at", "recorded_at", group, target)
+    rows = loaded.where(F.col(target).isNotNull())
     split, n, n_train = split_ordered(rows, time_order())
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
@@ -59,8 +68,7 @@ def baseline_time_slice(spark: SparkSession, folder: str) -> DataFrame:
 BASELINE_TIME_SLICE_SQL = f"""
 WITH loaded AS ({LOADED_READINGS_SQL}),
 ranked AS (
-  SELECT *, row_number() OVER (ORDER BY recorded_at ASC NULLS FIRST, reading_id, received_at,
-         temperature) - 1 AS rnk, count(*) OVER () AS n
+  SELECT *, row_number() OVER (ORDER BY {TIME_ORDER_SQL}) - 1 AS rnk, count(*) OVER () AS n
   FROM loaded WHERE temperature IS NOT NULL),
 train AS (SELECT * FROM ranked WHERE rnk < floor(0.8 * n)),
 test AS (SELECT * FROM ranked WHERE rnk >= floor(0.8 * n)),

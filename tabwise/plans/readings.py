@@ -15,7 +15,7 @@ from tabwise.operators import features as FE
 from tabwise.operators import splits as S
 from tabwise.operators.profiling import distinct_counts
 from tabwise.operators.quantiles import approx_quantiles
-from tabwise.plans.baseline import time_order
+from tabwise.plans.baseline import TIME_ORDER_SQL, time_order
 from tabwise.session import workspace
 from tabwise.sources import csv_files
 from tabwise.sources.readings import LOADED_READINGS_SQL as _LOADED
@@ -391,8 +391,7 @@ UNION ALL SELECT 'condition', count(*), count(*) FILTER (WHERE condition IS NULL
 UNION ALL SELECT 'humidity', count(*), count(*) FILTER (WHERE humidity IS NULL), count(humidity) FROM l"""
 
 SPLIT_ORDERED_SQL = f"""WITH r AS (
-  SELECT reading_id, received_at, row_number() OVER (ORDER BY recorded_at ASC NULLS FIRST, reading_id, received_at,
-         temperature ASC NULLS FIRST) - 1 AS rank, count(*) OVER () AS n
+  SELECT reading_id, received_at, row_number() OVER (ORDER BY {TIME_ORDER_SQL}) - 1 AS rank, count(*) OVER () AS n
   FROM ({_LOADED}) WHERE temperature IS NOT NULL)
 SELECT rank, reading_id, received_at, CASE WHEN rank < floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM r"""
 
@@ -486,3 +485,35 @@ FOLDS_TIME_SERIES_SQL = f"""WITH s AS ({SPLIT_ORDERED_SQL}), m AS (SELECT count(
 p AS (SELECT m, m // 6 AS t, m - 5 * (m // 6) AS b FROM m WHERE m >= 6)
 SELECT rank, reading_id, received_at, CASE WHEN rank < b THEN -1 ELSE ((rank - b) // t) END::INT AS fold
 FROM s, p WHERE split = 'train'"""
+
+_NUMERIC_FEATURES = ("humidity", "wind_speed_ms", "precip_mm", "Year", "Month", "Day", "Hour", "DayOfWeek")
+_WITH_CALENDAR = f"""c AS (SELECT *, year(recorded_at)::INT AS Year, month(recorded_at)::INT AS Month,
+  day(recorded_at)::INT AS Day, hour(recorded_at)::INT AS Hour, (isodow(recorded_at) - 1)::INT AS DayOfWeek
+  FROM ({_LOADED}))"""
+
+IMPUTE_MEDIAN_SQL = f"WITH {_WITH_CALENDAR}\n" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_missing, median({c})::DOUBLE AS median FROM c"
+    for c in _NUMERIC_FEATURES
+)
+
+STANDARD_SCALE_SQL = f"WITH {_WITH_CALENDAR}, m AS (SELECT " + ", ".join(
+    f"median({c})::DOUBLE AS m_{c}" for c in _NUMERIC_FEATURES
+) + " FROM c)\n" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, avg(coalesce({c}, m_{c})) AS mean, stddev_pop(coalesce({c}, m_{c})) AS std FROM c, m"
+    for c in _NUMERIC_FEATURES
+)
+
+SCALE_TEST_ROWS_SQL = f"""WITH j AS (
+  SELECT *, row_number() OVER (ORDER BY {TIME_ORDER_SQL}) - 1 AS rank, count(*) OVER () AS n
+  FROM ({_LOADED}) WHERE temperature IS NOT NULL),
+k AS (SELECT *, CASE WHEN rank < floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM j),
+m AS (SELECT median(humidity)::DOUBLE AS mh, median(wind_speed_ms)::DOUBLE AS mw, median(precip_mm)::DOUBLE AS mp
+      FROM k WHERE split = 'train'),
+f AS (SELECT k.*, coalesce(humidity, mh) AS h, coalesce(wind_speed_ms, mw) AS w, coalesce(precip_mm, mp) AS p FROM k, m),
+st AS (SELECT avg(h) AS ah, stddev_pop(h) AS sh, avg(w) AS aw, stddev_pop(w) AS sw, avg(p) AS ap, stddev_pop(p) AS sp
+       FROM f WHERE split = 'train')
+SELECT rank, reading_id, received_at,
+  CASE WHEN sh = 0 THEN 0.0 ELSE (h - ah) / sh END AS humidity_z,
+  CASE WHEN sw = 0 THEN 0.0 ELSE (w - aw) / sw END AS wind_speed_ms_z,
+  CASE WHEN sp = 0 THEN 0.0 ELSE (p - ap) / sp END AS precip_mm_z
+FROM f, st WHERE split = 'test'"""

@@ -34,7 +34,8 @@ READINGS_QUERIES = [
     (profiles, "null_missing_tokens"), (readings, "merge_reading_corrections"), (readings, "column_histogram"),
     (readings, "box_summary"), (readings, "correlation_matrix"), (readings, "split_stratified"),
     (readings, "folds_stratified"), (readings, "folds_kfold"), (readings, "folds_time_series"),
-    (profiles, "detect_identifiers"), (profiles, "duplicate_count"),
+    (profiles, "detect_identifiers"), (profiles, "duplicate_count"), (readings, "impute_median"),
+    (readings, "standard_scale"), (readings, "scale_test_rows"),
 ]
 
 
