@@ -1,5 +1,5 @@
 """Gradient-boosted trees on MLlib for regression, two-class and many-class
-targets, with the seeded random search over the boosting grid.
+targets, and the seeded draw of candidates from the boosting grid.
 
 Boosting runs as distributed MLlib jobs. A many-class target is fitted as one
 two-class model per class; their positive-class probabilities are normalised
@@ -23,7 +23,6 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwise.functions.missing import quote
 
 # The boosting search space: rounds, depth, learning rate, row and column sampling.
 SEARCH_GRID = {
@@ -65,14 +64,6 @@ def draw_candidates(n: int = N_CANDIDATES, seed: int = SEED) -> list[BoostParams
     return [sets[i] for i in picks]
 
 
-def assembled(df: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
-    """Rows with the feature vector assembled once (for repeated fits)."""
-    vec = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    return vec.transform(df.select(*[F.col(quote(c)) for c in dict.fromkeys(keep + features)])).select(
-        *[F.col(quote(c)) for c in keep], "features"
-    )
-
-
 def regressor(params: BoostParams, label: str, seed: int = SEED) -> GBTRegressor:
     return GBTRegressor(
         featuresCol="features",
@@ -194,41 +185,3 @@ def importances(model: PipelineModel | ManyClassModel, features: list[str]) -> l
         avg = [sum(v[i] for v in vecs) / len(vecs) for i in range(len(features))]
         return list(zip(features, avg))
     return list(zip(features, model.stages[-1].featureImportances.toArray().tolist()))
-
-
-def rmse_of(scored: DataFrame, label: str, prediction: str = "prediction") -> float:
-    err = F.col(label) - F.col(prediction)
-    return float(scored.agg(F.sqrt(F.avg(err * err))).first()[0])
-
-
-def random_search(
-    features: list[str],
-    label: str,
-    folds: list[tuple[DataFrame, DataFrame]],
-    candidates: list[BoostParams],
-    seed: int = SEED,
-    threads: int = 4,
-) -> list[dict]:
-    """Mean negative RMSE over ``folds`` (train, validation pairs) for every
-    candidate; fits run concurrently from a driver thread pool."""
-    jobs = [(ci, fi) for ci in range(len(candidates)) for fi in range(len(folds))]
-
-    def run(job: tuple[int, int]) -> tuple[int, int, float]:
-        ci, fi = job
-        train, valid = folds[fi]
-        model = fit_regression(train, features, label, candidates[ci], seed)
-        return ci, fi, -rmse_of(model.transform(valid), label)
-
-    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        results = list(pool.map(run, jobs))
-    scores: dict[int, list[float]] = {}
-    for ci, _, s in results:
-        scores.setdefault(ci, []).append(s)
-    rows = []
-    for ci, p in enumerate(candidates):
-        vals = scores.get(ci, [])
-        rows.append({"candidate": ci, "params": p, "mean_score": sum(vals) / len(vals) if vals else None})
-    best = max((r for r in rows if r["mean_score"] is not None), key=lambda r: (r["mean_score"], -r["candidate"]))
-    for r in rows:
-        r["is_best"] = r["candidate"] == best["candidate"]
-    return rows

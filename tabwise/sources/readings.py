@@ -56,10 +56,6 @@ def load_readings(spark: SparkSession, folder: str) -> DataFrame:
     return load_readings_frame(raw_readings(spark, folder))
 
 
-def with_parsed_time(df: DataFrame, source: str = TIMESTAMP_COLUMN, name: str = "recorded_ts") -> DataFrame:
-    return df.withColumn(name, parse_timestamp_text(F.col(source)))
-
-
 def _duck_tokens(col: str) -> str:
     from tabwise.functions.missing import MISSING_TOKENS
 

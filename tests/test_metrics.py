@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tabwise.operators import diagnostics as D
 from tabwise.operators import metrics as M
