@@ -152,12 +152,17 @@ def train_readings_model(
 ) -> DataFrame:
     """Train the temperature model and return its test metrics (MAE, RMSE, R², N_TEST).
 
-    Writes, under ``<workspace>/models/temperature``: ``preparation`` (fitted
+    Writes, under ``<workspace>/models/temperature-c<candidates>-f<folds>-s<seed>``:
+    ``preparation`` (fitted
     features), ``model`` (the refit pipeline), ``search`` (every candidate's
     mean fold score), ``best_params``, ``predictions`` (scored test rows) and
     ``metrics``.
     """
-    out = _model_dir(spark, folder, output, "temperature")
+    out = _model_dir(spark, folder, output, _run_name(n_candidates, n_folds, seed))
+    if _exists(spark, os.path.join(out, "metrics")):
+        # The job is deterministic for the same data, code and budget; a
+        # finished run is reused rather than repeated.
+        return spark.read.parquet(os.path.join(out, "metrics"))
     split, n, n_train = time_split(spark, folder, TARGET_COLUMN)
     prep, train, test = regression_frame(split, TARGET_COLUMN)
     inputs = prep.model_inputs()
@@ -198,12 +203,14 @@ def _metric_rows(scored: DataFrame) -> DataFrame:
     ).select("m.metric", "m.value")
 
 
+def _run_name(n_candidates: int, n_folds: int, seed: int) -> str:
+    return f"temperature-c{n_candidates}-f{n_folds}-s{seed}"
+
+
 def ensure_trained(spark: SparkSession, folder: str, output: str | None = None) -> str:
-    """Folder of the saved temperature model, training it first if absent."""
-    out = _model_dir(spark, folder, output, "temperature")
-    if not _exists(spark, os.path.join(out, "metrics")):
-        train_readings_model(spark, folder, output)
-    return out
+    """Folder of the saved temperature model (default search budget), training it first if absent."""
+    train_readings_model(spark, folder, output)
+    return _model_dir(spark, folder, output, _run_name(MO.N_CANDIDATES, 5, MO.SEED))
 
 
 def random_search(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -517,3 +517,34 @@ SELECT rank, reading_id, received_at,
   CASE WHEN sw = 0 THEN 0.0 ELSE (w - aw) / sw END AS wind_speed_ms_z,
   CASE WHEN sp = 0 THEN 0.0 ELSE (p - ap) / sp END AS precip_mm_z
 FROM f, st WHERE split = 'test'"""
+
+_CAL_COLUMNS = (
+    "reading_id", "station_code", "recorded_at", "received_at", "source", "humidity", "pressure_hpa",
+    "wind_speed_ms", "wind_dir", "precip_mm", "raining", "condition", "temperature", "note",
+    "Year", "Month", "Day", "Hour", "DayOfWeek",
+)
+
+_IDENTIFIER_COUNTS = f"""ids AS ({' UNION ALL '.join(
+    f"SELECT '{c}' AS column_name, {i} AS pos, count(*) AS n_rows, "
+    f"(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END))::BIGINT AS n_distinct FROM c"
+    for i, c in enumerate(_CAL_COLUMNS)
+)})"""
+
+DROP_IDENTIFIERS_SQL = f"""WITH {_WITH_CALENDAR}, {_IDENTIFIER_COUNTS}
+SELECT column_name, n_rows, n_distinct, n_distinct >= 0.95 * n_rows AS is_identifier,
+  n_distinct >= 0.95 * n_rows AND column_name NOT IN ('temperature', 'recorded_at') AS dropped FROM ids"""
+
+_MODE_COLUMNS = ("station_code", "source", "pressure_hpa", "wind_dir", "raining", "condition", "note")
+
+IMPUTE_MODE_SQL = f"WITH {_WITH_CALENDAR}\n" + "\nUNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, (SELECT count(*) FROM c WHERE {c} IS NULL) AS n_missing, v AS mode, k AS mode_count
+FROM (SELECT CAST({c} AS VARCHAR) AS v, count(*) AS k FROM c WHERE {c} IS NOT NULL GROUP BY 1 ORDER BY k DESC, v LIMIT 1)"""
+    for c in _MODE_COLUMNS
+)
+
+PREPROCESS_SUMMARY_SQL = f"""WITH {_WITH_CALENDAR}, {_IDENTIFIER_COUNTS}
+SELECT 'temperature' AS target, 'recorded_at' AS timestamp,
+  (SELECT count(*) FROM readings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM readings)) AS duplicates_removed,
+  (SELECT count(*) FROM ids WHERE n_distinct >= 0.95 * n_rows AND column_name NOT IN ('temperature', 'recorded_at'))::INT
+    AS identifiers_removed,
+  'median' AS numeric_strategy, 'most_frequent' AS categorical_strategy, 'one_hot' AS encoding, 'standard' AS scaling"""

@@ -54,17 +54,44 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _code_digest() -> str:
+    """Digest of this package's source, so state written by other code is never reused."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode() + fh.read())
+    return digest.hexdigest()
+
+
+_CODE_DIGEST = _code_digest()
+
+
+def _data_digest(data_folder: str) -> str:
+    """Names, sizes and modification times of a local data folder's files
+    (the folder path alone for remote storage)."""
+    parts = [os.path.abspath(data_folder)]
+    if os.path.isdir(data_folder):
+        for name in sorted(os.listdir(data_folder)):
+            st = os.stat(os.path.join(data_folder, name))
+            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
+    return "|".join(parts)
+
+
 def workspace(spark: SparkSession, data_folder: str, explicit: str | None = None) -> str:
     """Folder holding the written outputs of jobs run over ``data_folder``.
 
     Defaults to a subfolder of the shared checkpoint folder keyed by the data
-    folder, so that saved models and tables are found again by later jobs of
-    the same session or cluster.
+    folder's contents and by this library's code, so that saved models and
+    tables are found again by later jobs over the same data, and never reused
+    after the data or the code changed.
     """
     if explicit:
         return explicit.rstrip("/")
     base = checkpoint_dir(spark).rstrip("/")
     if base.startswith("file:"):
         base = base[len("file:"):]
-    key = hashlib.sha1(os.path.abspath(data_folder).encode()).hexdigest()[:12]
+    key = hashlib.sha1((_data_digest(data_folder) + _CODE_DIGEST).encode()).hexdigest()[:16]
     return f"{os.path.dirname(base)}/tabwise-work/{key}"
