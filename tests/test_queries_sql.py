@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same, duck
 from tabwise.plans import baseline, profiles, readings, runs
+from tabwise.streaming import readings_stream
 
 RUN_QUERIES = [
     "residuals", "mae", "rmse", "r2", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1",
@@ -35,7 +36,9 @@ READINGS_QUERIES = [
     (readings, "box_summary"), (readings, "correlation_matrix"), (readings, "split_stratified"),
     (readings, "folds_stratified"), (readings, "folds_kfold"), (readings, "folds_time_series"),
     (profiles, "detect_identifiers"), (profiles, "duplicate_count"), (readings, "impute_median"),
-    (readings, "standard_scale"), (readings, "scale_test_rows"),
+    (readings, "standard_scale"), (readings, "scale_test_rows"), (readings, "drop_identifiers"),
+    (readings, "impute_mode"), (readings, "preprocess_summary"), (readings_stream, "stream_clean_readings"),
+    (readings_stream, "stream_readings_profile"),
 ]
 
 
