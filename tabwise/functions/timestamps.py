@@ -29,46 +29,44 @@ ISO_PATTERN = (
 US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    part = F.regexp_extract(text, pattern, idx)
-    return F.when(part == "", F.lit(None).cast("string")).otherwise(part)
+# A trailing zone suffix of the ISO form, removed before splitting.
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
 
-def _build(year, month, day, hour, minute, second, fraction) -> Column:
-    hour = F.coalesce(hour.cast("int"), F.lit(0))
-    minute = F.coalesce(minute.cast("int"), F.lit(0))
-    sec_int = F.coalesce(second.cast("int"), F.lit(0))
-    frac = F.coalesce(F.rpad(F.substring(fraction, 1, 6), 6, "0"), F.lit("000000"))
+def _bind(value: Column, fn) -> Column:
+    """``fn(v)`` with ``value`` evaluated once and bound to ``v``.
+
+    Spark does not share repeated subexpressions inside conditional branches,
+    so the parts of a matched text are split once and then read from the
+    bound array instead of re-running a regular expression per field.
+    """
+    return F.get(F.transform(F.array(value), fn), 0)
+
+
+def _build(parts: Column, order: tuple[int, ...], has_fraction: bool) -> Column:
+    def field(i: int | None) -> Column:
+        return F.get(parts, i).try_cast("int") if i is not None else F.lit(None).cast("int")
+
+    y, mo, d = field(order[0]), field(order[1]), field(order[2])
+    hour = F.coalesce(field(order[3]), F.lit(0))
+    minute = F.coalesce(field(order[4]), F.lit(0))
+    sec_int = F.coalesce(field(order[5]), F.lit(0))
+    if has_fraction:
+        frac = F.rpad(F.substring(F.coalesce(F.get(parts, 6), F.lit("")), 1, 6), 6, "0")
+    else:
+        frac = F.lit("000000")
     seconds = F.concat(sec_int.cast("string"), F.lit("."), frac).cast(T.DecimalType(8, 6))
-    y = year.cast("int")
     valid = (y >= 1) & (hour <= 23) & (minute <= 59) & (sec_int <= 59)
-    return F.when(
-        valid,
-        F.try_make_timestamp_ntz(y, month.cast("int"), day.cast("int"), hour, minute, seconds),
-    )
+    return F.when(valid, F.try_make_timestamp_ntz(y, mo, d, hour, minute, seconds))
 
 
 def parse_timestamp_text(col: Column) -> Column:
     """Parse timestamp text (see module docstring); null when it does not parse."""
     text = F.trim(col)
-    iso = _build(
-        _group(text, ISO_PATTERN, 1),
-        _group(text, ISO_PATTERN, 2),
-        _group(text, ISO_PATTERN, 3),
-        _group(text, ISO_PATTERN, 4),
-        _group(text, ISO_PATTERN, 5),
-        _group(text, ISO_PATTERN, 6),
-        _group(text, ISO_PATTERN, 7),
-    )
-    us = _build(
-        _group(text, US_PATTERN, 3),
-        _group(text, US_PATTERN, 1),
-        _group(text, US_PATTERN, 2),
-        _group(text, US_PATTERN, 4),
-        _group(text, US_PATTERN, 5),
-        _group(text, US_PATTERN, 6),
-        F.lit(None).cast("string"),
-    )
+    iso_parts = F.split(F.regexp_replace(text, ZONE_SUFFIX, ""), r"[-T :.]")
+    us_parts = F.split(text, r"[/ :]")
+    iso = _bind(iso_parts, lambda p: _build(p, (0, 1, 2, 3, 4, 5), True))
+    us = _bind(us_parts, lambda p: _build(p, (2, 0, 1, 3, 4, 5), False))
     return (
         F.when(text.rlike(ISO_PATTERN), iso)
         .when(text.rlike(US_PATTERN), us)
