@@ -148,7 +148,7 @@ def train_readings_model(
     n_candidates: int = MO.N_CANDIDATES,
     n_folds: int = 5,
     seed: int = MO.SEED,
-    threads: int = 4,
+    threads: int = 8,
 ) -> DataFrame:
     """Train the temperature model and return its test metrics (MAE, RMSE, R², N_TEST).
 
@@ -325,7 +325,7 @@ def predict_probability(spark: SparkSession, folder: str, output: str | None = N
     return spark.read.parquet(path).select(*KEYS, "actual", "probability")
 
 
-def boost_multiclass(spark: SparkSession, folder: str, threads: int = 4) -> DataFrame:
+def boost_multiclass(spark: SparkSession, folder: str, threads: int = 8) -> DataFrame:
     """Boosted trees over the weather condition classes (one per class,
     probabilities normalised), predicting each test row's likeliest condition."""
     prep, train, test = _class_frames(spark, folder, "condition")
