@@ -548,3 +548,28 @@ SELECT 'temperature' AS target, 'recorded_at' AS timestamp,
   (SELECT count(*) FROM ids WHERE n_distinct >= 0.95 * n_rows AND column_name NOT IN ('temperature', 'recorded_at'))::INT
     AS identifiers_removed,
   'median' AS numeric_strategy, 'most_frequent' AS categorical_strategy, 'one_hot' AS encoding, 'standard' AS scaling"""
+
+_CATEGORICAL_FEATURES = ("station_code", "source", "pressure_hpa", "wind_dir", "condition", "note")
+
+ONE_HOT_SQL = f"""WITH {_WITH_CALENDAR},
+modes AS (SELECT * FROM ({IMPUTE_MODE_SQL})),
+v AS ({' UNION ALL '.join(
+    f"SELECT '{c}' AS column_name, {i} AS pos, coalesce({c}, (SELECT mode FROM modes WHERE column_name = '{c}')) AS value FROM c"
+    for i, c in enumerate(_CATEGORICAL_FEATURES)
+)}),
+counts AS (SELECT column_name, pos, value, count(*) AS n_rows FROM v WHERE value IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, value) AS rank FROM counts),
+kept AS (SELECT *, column_name || '_' || value AS base FROM ranked WHERE rank <= 100),
+named AS (SELECT *, row_number() OVER (PARTITION BY lower(base) ORDER BY pos, rank) AS k FROM kept)
+SELECT column_name, value, rank::INT AS rank, n_rows, CASE WHEN k = 1 THEN base ELSE base || '_' || k END AS feature_name
+FROM named"""
+
+SELECT_FEATURES_SQL = f"""WITH {_WITH_CALENDAR}, {_IDENTIFIER_COUNTS},
+kept AS (SELECT column_name FROM ids WHERE NOT (n_distinct >= 0.95 * n_rows)
+         OR column_name IN ('temperature', 'recorded_at'))
+SELECT column_name, CASE WHEN column_name = 'temperature' THEN 'target'
+  WHEN column_name = 'recorded_at' THEN 'timestamp'
+  WHEN column_name = 'raining' THEN 'boolean'
+  WHEN column_name IN {tuple(_CATEGORICAL_FEATURES)} THEN 'categorical'
+  ELSE 'numeric' END AS role
+FROM kept"""

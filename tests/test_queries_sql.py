@@ -38,7 +38,7 @@ READINGS_QUERIES = [
     (profiles, "detect_identifiers"), (profiles, "duplicate_count"), (readings, "impute_median"),
     (readings, "standard_scale"), (readings, "scale_test_rows"), (readings, "drop_identifiers"),
     (readings, "impute_mode"), (readings, "preprocess_summary"), (readings_stream, "stream_clean_readings"),
-    (readings_stream, "stream_readings_profile"),
+    (readings_stream, "stream_readings_profile"), (readings, "one_hot"), (readings, "select_features"),
 ]
 
 
