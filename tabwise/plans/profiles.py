@@ -285,3 +285,117 @@ DUPLICATE_COUNT_SQL = "\nUNION ALL ".join(
     f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_duplicates"
     for t in SERVICE_TABLES
 )
+
+# Column lists of the service tables (name, Spark type), used to state the
+# per-column profile in SQL.
+SERVICE_SCHEMAS = {
+    "stations": (
+        ("station_id", "bigint"), ("station_code", "string"), ("station_name", "string"), ("region", "string"),
+        ("latitude", "double"), ("longitude", "double"), ("elevation_m", "double"), ("opened_on", "date"),
+        ("active", "boolean"),
+    ),
+    "readings": (
+        ("reading_id", "bigint"), ("station_code", "string"), ("recorded_at", "string"),
+        ("received_at", "timestamp_ntz"), ("source", "string"), ("humidity", "double"), ("pressure_hpa", "string"),
+        ("wind_speed_ms", "double"), ("wind_dir", "string"), ("precip_mm", "double"), ("raining", "boolean"),
+        ("condition", "string"), ("temperature", "double"), ("note", "string"),
+    ),
+    "uploads": (
+        ("upload_id", "bigint"), ("file_name", "string"), ("uploaded_at", "timestamp_ntz"), ("uploaded_by", "string"),
+        ("declared_encoding", "string"), ("n_bytes", "bigint"), ("content", "binary"),
+    ),
+    "model_runs": (
+        ("run_id", "bigint"), ("upload_id", "bigint"), ("target_column", "string"), ("timestamp_column", "string"),
+        ("problem_type", "string"), ("random_state", "int"), ("n_candidates", "int"), ("n_folds", "int"),
+        ("requested_at", "timestamp_ntz"), ("requested_by", "string"), ("status", "string"),
+    ),
+    "value_predictions": (
+        ("run_id", "bigint"), ("row_key", "bigint"), ("position", "bigint"), ("actual", "double"),
+        ("predicted", "double"), ("scored_at", "timestamp_ntz"),
+    ),
+    "class_predictions": (
+        ("run_id", "bigint"), ("row_key", "bigint"), ("position", "bigint"), ("actual_class", "string"),
+        ("predicted_class", "string"), ("prob_positive", "double"), ("scored_at", "timestamp_ntz"),
+    ),
+}
+
+_KIND = {"bigint": "numeric", "int": "numeric", "double": "numeric", "boolean": "boolean", "date": "datetime",
+         "timestamp_ntz": "datetime", "string": "categorical", "binary": "other"}
+
+
+def _column_profile_sql() -> str:
+    parts = []
+    for table, cols in SERVICE_SCHEMAS.items():
+        for i, (c, t) in enumerate(cols):
+            missing = f"{c} IS NULL" + (f" OR isnan({c})" if t == "double" else "")
+            parts.append(
+                f"SELECT '{table}' AS table_name, {i} AS position, '{c}' AS column_name, '{t}' AS spark_type, "
+                f"'{_KIND[t]}' AS kind, count(*) FILTER (WHERE {missing}) AS n_missing FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()
+
+
+def _candidates_sql() -> str:
+    from tabwise.functions.naming import TIMESTAMP_KEYWORDS
+    from tabwise.functions.timestamps import duckdb_timestamp_sql
+
+    parts = []
+    for table, cols in SERVICE_SCHEMAS.items():
+        for i, (c, t) in enumerate(cols):
+            if t not in ("string", "date", "timestamp_ntz"):
+                continue
+            named = any(k in c.lower() for k in TIMESTAMP_KEYWORDS)
+            parsed = f"count({duckdb_timestamp_sql(c)})" if t == "string" else f"count({c})"
+            parts.append(
+                f"SELECT '{table}' AS table_name, {i} AS pos, '{c}' AS column_name, {str(named).upper()} AS named, "
+                f"count({c}) AS nn, {parsed} AS ok, count(*) AS n FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+_TIMESTAMP_CHOICE = f"""cand AS ({_candidates_sql()}),
+by_name AS (SELECT table_name, arg_min(column_name, pos) AS col FROM cand WHERE named AND ok > 0 GROUP BY table_name),
+by_values AS (SELECT table_name, arg_min(column_name, pos) AS col FROM cand
+              WHERE nn > 0 AND ok = nn AND nn > 0.9 * n GROUP BY table_name),
+tables AS (SELECT * FROM (VALUES {', '.join(f"('{t}')" for t in SERVICE_SCHEMAS)}) v(table_name)),
+ts AS (SELECT tables.table_name, coalesce(by_name.col, by_values.col) AS timestamp_column,
+       CASE WHEN by_name.col IS NOT NULL THEN 'name' WHEN by_values.col IS NOT NULL THEN 'values' END AS rule
+       FROM tables LEFT JOIN by_name USING (table_name) LEFT JOIN by_values USING (table_name))"""
+
+DETECT_TIMESTAMP_SQL = f"WITH {_TIMESTAMP_CHOICE}\nSELECT table_name, timestamp_column, rule FROM ts"
+
+
+def _problem_sql() -> str:
+    from tabwise.functions.naming import TARGET_KEYWORDS
+
+    cols = ", ".join(
+        f"('{t}', {i}, '{c}', '{ty}', {str(any(k in c.lower() for k in TARGET_KEYWORDS)).upper()})"
+        for t, cs in SERVICE_SCHEMAS.items()
+        for i, (c, ty) in enumerate(cs)
+    )
+    distinct = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(DISTINCT "
+        + (f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if ty == "double" else c)
+        + f") AS n_values FROM {t}"
+        for t, cs in SERVICE_SCHEMAS.items()
+        for c, ty in cs
+    )
+    return f"""WITH {_TIMESTAMP_CHOICE},
+cols AS (SELECT * FROM (VALUES {cols}) v(table_name, pos, column_name, spark_type, keyword)),
+rest AS (SELECT cols.* FROM cols JOIN ts USING (table_name)
+         WHERE ts.timestamp_column IS NULL OR cols.column_name <> ts.timestamp_column),
+pick AS (SELECT table_name, coalesce(arg_min(column_name, pos) FILTER (WHERE keyword), arg_max(column_name, pos)) AS target
+         FROM rest GROUP BY table_name),
+nv AS ({distinct})
+SELECT pick.table_name, pick.target, nv.n_values::BIGINT AS n_values,
+  CASE WHEN cols.spark_type IN ('string', 'boolean') THEN 'classification'
+       WHEN cols.spark_type IN ('bigint', 'int', 'double') THEN
+         CASE WHEN nv.n_values <= 10 THEN 'classification' ELSE 'regression' END END AS problem
+FROM pick JOIN cols ON cols.table_name = pick.table_name AND cols.column_name = pick.target
+JOIN nv ON nv.table_name = pick.table_name AND nv.column_name = pick.target"""
+
+
+DETECT_PROBLEM_SQL = _problem_sql()
