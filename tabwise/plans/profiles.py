@@ -399,3 +399,35 @@ JOIN nv ON nv.table_name = pick.table_name AND nv.column_name = pick.target"""
 
 
 DETECT_PROBLEM_SQL = _problem_sql()
+
+
+def _roles_sql() -> str:
+    from tabwise.functions.naming import TARGET_KEYWORDS
+
+    cols = ", ".join(
+        f"('{t}', {i}, '{c}', '{_KIND[ty]}', {str(any(k in c.lower() for k in TARGET_KEYWORDS)).upper()})"
+        for t, cs in SERVICE_SCHEMAS.items()
+        for i, (c, ty) in enumerate(cs)
+    )
+    distinct = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS n, "
+        + "(count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END)) AS d FROM (SELECT "
+        + (f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if ty == "double" else c)
+        + f" AS v FROM {t})"
+        for t, cs in SERVICE_SCHEMAS.items()
+        for c, ty in cs
+    )
+    return f"""WITH {_TIMESTAMP_CHOICE},
+cols AS (SELECT * FROM (VALUES {cols}) v(table_name, pos, column_name, kind, keyword)),
+rest AS (SELECT cols.* FROM cols JOIN ts USING (table_name)
+         WHERE ts.timestamp_column IS NULL OR cols.column_name <> ts.timestamp_column),
+pick AS (SELECT table_name, coalesce(arg_min(column_name, pos) FILTER (WHERE keyword), arg_max(column_name, pos)) AS target
+         FROM rest GROUP BY table_name),
+dc AS ({distinct})
+SELECT cols.table_name, cols.column_name, cols.kind, dc.d >= 0.95 * dc.n AS is_identifier,
+  coalesce(cols.column_name = ts.timestamp_column, false) AS is_timestamp,
+  coalesce(cols.column_name = pick.target, false) AS is_target
+FROM cols JOIN dc USING (table_name, column_name) JOIN ts USING (table_name) LEFT JOIN pick USING (table_name)"""
+
+
+DETECT_ROLES_SQL = _roles_sql()
