@@ -431,3 +431,33 @@ FROM cols JOIN dc USING (table_name, column_name) JOIN ts USING (table_name) LEF
 
 
 DETECT_ROLES_SQL = _roles_sql()
+
+
+def _inspect_sql() -> str:
+    from tabwise.functions.naming import TARGET_KEYWORDS, TIMESTAMP_KEYWORDS
+    from tabwise.sources.readings import LOADED_READINGS_SQL
+
+    loaded = [(c, "timestamp_ntz" if c == "recorded_at" else t) for c, t in SERVICE_SCHEMAS["readings"]]
+    parts = []
+    for i, (c, t) in enumerate(loaded):
+        parts.append(
+            f"SELECT {i} AS position, '{c}' AS column_name, '{t}' AS spark_type, '{_KIND[t]}' AS kind, "
+            f"count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_missing, "
+            f"(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END))::BIGINT AS n_distinct, "
+            f"{str(any(k in c.lower() for k in TIMESTAMP_KEYWORDS)).upper()} AND '{t}' IN ('string', 'date', 'timestamp_ntz') "
+            f"AND count({c}) > 0 AS ts_name, {str(any(k in c.lower() for k in TARGET_KEYWORDS)).upper()} AS tgt_name FROM l"
+        )
+    body = " UNION ALL ".join(parts)
+    return f"""WITH l AS ({LOADED_READINGS_SQL}), p AS ({body}),
+ts AS (SELECT coalesce(
+         (SELECT arg_min(column_name, position) FROM p WHERE ts_name),
+         (SELECT arg_min(column_name, position) FROM p
+          WHERE spark_type IN ('date', 'timestamp_ntz') AND n_rows - n_missing > 0.9 * n_rows)) AS col),
+tg AS (SELECT coalesce(arg_min(column_name, position) FILTER (WHERE tgt_name), arg_max(column_name, position)) AS col
+       FROM p, ts WHERE ts.col IS NULL OR column_name <> ts.col)
+SELECT position::INT AS position, column_name, spark_type, kind, n_rows, n_missing, n_distinct,
+  n_distinct >= 0.95 * n_rows AS is_identifier, column_name = (SELECT col FROM ts) AS is_timestamp,
+  column_name = (SELECT col FROM tg) AS is_target FROM p"""
+
+
+INSPECT_READINGS_SQL = _inspect_sql()

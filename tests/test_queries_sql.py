@@ -40,7 +40,7 @@ READINGS_QUERIES = [
     (readings, "impute_mode"), (readings, "preprocess_summary"), (readings_stream, "stream_clean_readings"),
     (readings_stream, "stream_readings_profile"), (readings, "one_hot"), (readings, "select_features"),
     (profiles, "column_profile"), (profiles, "detect_timestamp"), (profiles, "detect_problem"),
-    (profiles, "detect_roles"),
+    (profiles, "detect_roles"), (profiles, "inspect_readings"),
 ]
 
 
