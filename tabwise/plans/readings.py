@@ -37,10 +37,12 @@ CORRELATION_COLUMNS = ("reading_id", "humidity", "wind_speed_ms", "precip_mm", "
 def load_readings_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the feed (repeats removed, time parsed, missing markers null), write
     the typed table and a one-row load report, and return the table."""
+    from tabwise.sources.readings import load_readings_frame
+
     out = workspace(spark, folder, output)
     raw = raw_readings(spark, folder)
     path = os.path.join(out, "tables", "readings_loaded")
-    load_readings(spark, folder).write.mode("overwrite").parquet(path)
+    load_readings_frame(raw).write.mode("overwrite").parquet(path)
     loaded = spark.read.parquet(path)
     n_read = raw.count()
     n_kept = loaded.count()
