@@ -231,10 +231,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, carry: Sequence[str] = ()
                 yield pa.record_batch([*columns, *part.columns[5:]], names=[f.name for f in schema])
 
     schema = T.StructType.fromDDL("doc_id long, n_bytes long, kept binary, removed array<struct<start:long,length:long>>")
-    for name in carry:
-        schema = schema.add(name, docs.schema[name].dataType)
+    for i, name in enumerate(carry):
+        schema = schema.add(f"carried_{i}", docs.schema[name].dataType)
     marked = whole.join(marks, "doc_id", "left")
-    return marked.select("doc_id", "text", "repeats", "starts", "ends", *[f"carried_{i}" for i in range(len(carry))]).mapInArrow(cut, schema)
+    return marked.select("doc_id", "text", "repeats", "starts", "ends", *[f"carried_{i}" for i in range(len(carry))]).mapInArrow(cut, schema).toDF(
+        "doc_id", "n_bytes", "kept", "removed", *carry
+    )
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
