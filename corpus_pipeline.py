@@ -36,9 +36,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Texts without the passages that stand earlier; those with nothing left go."""
     # a cut may fall within a character, whose other bytes then go as well
     text = F.pandas_udf(lambda kept: pd.Series([bytes(k).decode("utf-8", "ignore") for k in kept], dtype="object"), "string")
-    cut = remove_repeats(docs, carry=[c for c in docs.columns if c not in ("doc_id", "text")])
-    left = cut.where(F.octet_length("kept") > 0).withColumn("text", text("kept"))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    # numbered, since a document's column may be named like one of the operator's
+    cut = remove_repeats(docs, carry=others).toDF("doc_id", "n_bytes", "left", "removed", *[f"other_{i}" for i in range(len(others))])
+    left = cut.where(F.octet_length("left") > 0).withColumn("text", text("left"))
+    columns = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    columns |= {c: F.col(f"other_{i}") for i, c in enumerate(others)}
+    return left.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
