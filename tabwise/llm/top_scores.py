@@ -16,55 +16,48 @@ from pyspark.sql import functions as F
 
 from tabwise.session import read_table
 
-_STEPS = (1 / 16, 1 / 8, 1 / 4, 1 / 2)  # shares of the lists after which the bounds are looked at
+_SHARES = (1 / 8, 3 / 8)  # of the lists, after which the bounds are looked at
 
 
 def _contenders(query: np.ndarray, order: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
     """Numbers of the candidates that may be among the ``k`` best for ``query``.
 
-    ``order`` and ``values`` hold each component's candidates and values, ascending.
+    ``order`` and ``values`` hold a row for each component: candidates and values, ascending.
     """
-    n, dims = order.shape
-    if n <= 4 * k:
-        return np.arange(n)
-    used = np.flatnonzero(query)
-    order, values, weights = order[:, used], values[:, used], query[used].astype(float)
+    n = order.shape[1]
+    within = np.arange(n)
+    if n <= 8 * k:
+        return within
+    weights = query[:, None].astype(float)
     falling = weights > 0  # where the largest values score best, lists are read from their end
-    worst = np.where(falling, values[0], values[-1]) * weights
-    read, sums, done = np.zeros((n, len(used)), np.float32), np.zeros(n), 0
-    columns = np.arange(len(used))
-    for share in _STEPS:
+    worst = np.where(falling, values[:, :1], values[:, -1:]) * weights
+    for share in _SHARES:
         depth = int(n * share)
-        rows = np.where(falling, n - 1 - np.arange(done, depth)[:, None], np.arange(done, depth)[:, None])
-        seen = order[rows, columns]
-        scores = values[rows, columns] * weights
-        read[seen, columns] = 1
-        sums += np.bincount(seen.ravel(), scores.ravel(), n)
-        next_best, done = scores[-1], depth
-        lower = sums + worst.sum() - read @ worst
-        upper = sums + next_best.sum() - read @ next_best
-        # float32 products may be off by less than the margin
-        margin = 1e-3 * (1 + np.abs(worst).sum() + np.abs(next_best).sum())
-        within = np.flatnonzero(upper >= np.partition(lower, n - k)[n - k] - margin)
-        if len(within) <= max(4 * k, n // 16):
+        seen = np.where(falling, order[:, : -depth - 1 : -1], order[:, :depth]).ravel()
+        scores = np.where(falling, values[:, : -depth - 1 : -1], values[:, :depth]) * weights
+        next_best = scores[:, -1:]
+        # what has not been read yet scores between the list's end and the last score read
+        lower = worst.sum() + np.bincount(seen, (scores - worst).ravel(), n)
+        upper = next_best.sum() + np.bincount(seen, (scores - next_best).ravel(), n)
+        within = np.flatnonzero(upper >= np.partition(lower, n - k)[n - k])
+        if len(within) <= n // 16:
             break
     return within
 
 
 def best_in_block(queries: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, row_ids: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` best rows of a block for each query, without those that share its id."""
-    order = rows.argsort(axis=0, kind="stable")
-    values = np.take_along_axis(rows, order, axis=0).astype(float)
+    order = np.ascontiguousarray(rows.argsort(axis=0, kind="stable").T)
+    values = np.take_along_axis(rows.T, order, axis=1).astype(float)
+    copies = pd.Series(row_ids).value_counts()
     found = []
     for query_id, query in zip(query_ids, queries):
-        # one more than k, since the query itself may be in the block
-        own = int((row_ids == query_id).sum())
-        within = _contenders(query, order, values, k + own)
+        within = _contenders(query, order, values, k + int(copies.get(query_id, 0)))
         within = within[row_ids[within] != query_id]
         scores = rows[within] @ query
         best = np.lexsort((row_ids[within], -scores))[:k]
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": row_ids[within][best], "score": scores[best]}))
-    return pd.concat(found, ignore_index=True)
+        found.append(np.stack([np.full(len(best), query_id), row_ids[within][best], scores[best]], axis=1))
+    return pd.DataFrame(np.concatenate(found), columns=["query_id", "vec_id", "score"])
 
 
 def top_scores(vectors: DataFrame, is_query, k: int = 10, block_rows: int = 8192) -> DataFrame:
