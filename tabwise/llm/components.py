@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwise.session import reliable_checkpoint
+from tabwise.llm.storage import stored
 
 
 def _hook(edges: DataFrame, keep_own: bool) -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     round is written to the shared folder, so a lost executor costs no restart.
     """
     a, b = links.columns
-    edges = reliable_checkpoint(
+    edges = stored(
         links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).where("node > to").distinct()
     )
     before = None
@@ -38,4 +38,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
         large = _hook(both, keep_own=False).distinct()
-        edges = reliable_checkpoint(_hook(large, keep_own=True).where("node > to").distinct())
+        edges = stored(_hook(large, keep_own=True).where("node > to").distinct())

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwise.llm.running import totals_before
-from tabwise.session import read_table, reliable_checkpoint
+from tabwise.llm.storage import stored
+from tabwise.session import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 _GOLDEN = (math.sqrt(5) - 1) / 2
@@ -79,14 +80,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.lit(1).alias("one")
     )
     shuffled = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("size")]
-    placed = reliable_checkpoint(totals_before(sized, ["source"], shuffled, ["size", "one"]))
+    placed = stored(totals_before(sized, ["source"], shuffled, ["size", "one"]))
 
     found = placed.groupBy("source").agg(F.sum("size").alias("n")).collect()
     found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["n"] for r in found]
     targets = capped_shares(sizes, [weights[i % len(weights)] for i in range(len(sizes))], most)
     quotas = [min(round(t), most * n) for t, n in zip(targets, sizes)]
-    schedule = reliable_checkpoint(_schedule(spark, quotas, block_words))
+    schedule = stored(_schedule(spark, quotas, block_words))
     slots = {r["source_no"]: r["count"] for r in schedule.groupBy("source_no").count().collect()}
     sources = spark.createDataFrame(
         [

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwise.llm.running import totals_before
-from tabwise.session import read_table, reliable_checkpoint
+from tabwise.llm.storage import stored
+from tabwise.session import read_table
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -129,7 +130,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, window: int = 1024, keep_id
     and null texts give one id; repeated rows and null ids are packed like any.
     """
     # read twice below: for the histogram and for the ranks
-    pieces = reliable_checkpoint(token_pieces(docs, ranks_path, window, keep_ids))
+    pieces = stored(token_pieces(docs, ranks_path, window, keep_ids))
     return pack_pieces(pieces, window)
 
 

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwise.llm.hashing import _INVERSE, _power_table, mix, running_sums, text_bytes
-from tabwise.session import read_table, reliable_checkpoint
+from tabwise.llm.storage import stored
+from tabwise.session import read_table
 
 _GRAM = 20
 _CHUNK = 1 << 19  # anchors are sought in stretches of so many bytes
@@ -196,12 +197,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, carry: Sequence[str] = ()
         .select("doc_id", "place", "repeats")
     )
     # -1 marks whole copies among the repeats
-    per_doc = reliable_checkpoint(
+    per_doc = stored(
         matched.unionByName(anchors.where("place < 0").select("doc_id", "place", F.lit(True).alias("repeats")))
         .groupBy("doc_id")
         .agg(F.collect_list(F.when(F.col("repeats"), F.col("place"))).alias("repeats"), F.collect_list(F.when(~F.col("repeats"), F.col("place"))).alias("edges"))
     )
-    ranges = _edge_repeats(known, per_doc.where(F.size("edges") > 0).select("doc_id", "edges"), length)
+    ranges = stored(_edge_repeats(known, per_doc.where(F.size("edges") > 0).select("doc_id", "edges"), length))
     edge_ranges = ranges.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     marks = per_doc.select("doc_id", "repeats").join(edge_ranges, "doc_id", "left")
 

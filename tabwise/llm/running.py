@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwise.session import reliable_checkpoint
+from tabwise.llm.storage import stored
 
 
 def totals_before(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], values: Sequence[str]) -> DataFrame:
@@ -25,7 +25,7 @@ def totals_before(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = df.withColumn("_tie", F.monotonically_increasing_id())
     ranges = numbered.repartitionByRange(parts, *keys, *order_by, "_tie").withColumn("_range", F.spark_partition_id())
-    fixed = reliable_checkpoint(ranges)
+    fixed = stored(ranges)
 
     earlier = Window.partitionBy("_range", *keys).orderBy(*order_by, "_tie").rowsBetween(Window.unboundedPreceding, -1)
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,15 +1,17 @@
 """Join texts whose sets of word shingles are nearly the same.
 
-Shingles have one order for all texts: rare ones first, then frequent ones, each
-by hash. Two sets with a Jaccard similarity of t or more share a shingle among
-the first (1 - t) * n + 1 of each. Rare shingles there are indexed one by one.
-Frequent ones would gather unrelated texts, so they are indexed in twos: the
-prefix is extended until the texts must agree on more frequent shingles than
-strangers can stand between, which leaves two that are neighbours in both.
+Shingles have one order for all texts, by how often the corpus has them. Two sets
+with a Jaccard similarity of t or more share a shingle among the first
+(1 - t) * n + 1 of each. Rare shingles there are indexed one by one. Frequent ones
+would gather unrelated texts, so they are indexed in twos: the prefix is extended
+until the texts must agree on more frequent shingles than strangers can stand
+between, which leaves two that are neighbours in both.
 
 Texts that meet at an index key are first compared with the least of them. Where
 that links them all, nothing is left to do, however many they are; only among
-the others is every pair from different groups compared.
+the others is every pair from different groups compared. A text's shingles are
+also counted by hash in a few cells; where two texts' cells leave no room for
+enough shared ones, the texts themselves are not fetched.
 """
 
 from __future__ import annotations
@@ -20,15 +22,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwise.llm.components import connected_components
 from tabwise.llm.hashing import mix, shingle_hashes
-from tabwise.session import read_table, reliable_checkpoint
+from tabwise.llm.storage import stored
+from tabwise.session import read_table
 
-_CELL_BITS = 18  # shingles share counters by the first bits of their hash
-_BLOCK = 1 << 12
+_CELL_BITS = 20  # shingles share counters by the first bits of their hash
+_BLOCK = 1 << 14
+_OUTLINE = 128  # cells that outline one text
+_BROADCAST_IDS = 1_000_000  # 8 MB
 _SMALL = 20  # sets up to this size index all of their prefix one by one
 _PAIRED_FROM = 16  # sets from this size on index frequent shingles in twos
 
@@ -37,11 +42,11 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
 
 
-def frequent_cells(docs: DataFrame, shingle: int) -> np.ndarray:
-    """Which counters hold a frequent shingle, from the shingles of all texts."""
+def shingle_counts(docs: DataFrame, shingle: int) -> np.ndarray:
+    """How many shingles of all texts fall to each counter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _CELL_BITS, np.int64)
+        counts = np.zeros(1 << _CELL_BITS, np.int32)
         for batch in batches:
             for text in batch.column(0):
                 np.add.at(counts, _cells(shingle_hashes(text.as_py(), shingle)), 1)
@@ -53,24 +58,26 @@ def frequent_cells(docs: DataFrame, shingle: int) -> np.ndarray:
         for batch in batches:
             block = batch.column(0)[0].as_py()
             for counts in batch.column(1):
-                total += np.frombuffer(counts.as_py(), np.int64)
+                total += np.frombuffer(counts.as_py(), np.int32)
         yield pa.record_batch([pa.array([block]), pa.array([total.tobytes()])], names=["block", "counts"])
 
     totals, schema = np.zeros(1 << _CELL_BITS, np.int64), "block long, counts binary"
     for r in docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect():
         totals[r["block"] : r["block"] + _BLOCK] = np.frombuffer(r["counts"], np.int64)
-    # far more than what chance puts into one counter
-    usual = totals.mean()
-    return totals > usual + 6 * math.sqrt(usual) + 100
+    return totals
+
 
+def index_keys(hashes: np.ndarray, counts: np.ndarray, frequent: float, percent: int) -> np.ndarray:
+    """Keys of a set (sorted distinct hashes) of which similar sets share one at least.
 
-def index_keys(hashes: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set (sorted distinct hashes) of which similar sets share one at least."""
+    Shingles whose counter holds ``frequent`` or more are indexed in twos.
+    """
     n = len(hashes)
     first = n - -(-n * percent // 100) + 1
-    often = frequent[_cells(hashes)]
-    ordered = np.concatenate([hashes[~often], hashes[often]])
-    rare = n - int(often.sum())
+    found = counts[_cells(hashes)]
+    order = np.argsort(found, kind="stable")
+    ordered = hashes[order]
+    rare = int(np.searchsorted(found[order], frequent))
     keys = [ordered[: first if n <= _SMALL else min(first, rare)]]
     if n >= _PAIRED_FROM and first > rare:
         # the other set may be larger by the inverse of the threshold
@@ -80,10 +87,28 @@ def index_keys(hashes: np.ndarray, frequent: np.ndarray, percent: int) -> np.nda
     return np.concatenate(keys)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` whose outlines leave room for enough shared shingles."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(-1, _OUTLINE).astype(np.int64) for c in batch.columns[2:])
+            room = np.minimum(a, b).sum(axis=1)
+            enough = 100 * room >= percent * (a.sum(axis=1) + b.sum(axis=1) - room)
+            yield batch.select([0, 1]).filter(pa.array(enough))
+
+    sides = [outlines.select(F.col("rep").alias(side), F.col("outline").alias(f"outline_{side}")) for side in "ab"]
+    both = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "outline_a", "outline_b")
+    return both.mapInArrow(compare, "a long, b long")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, outlines: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``: ids of texts) that reach the threshold."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = reliable_checkpoint(docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]))
+    pairs = stored(_possible(pairs, outlines, percent))
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    # few ids travel to the texts; with more of them, both sides are shuffled
+    wanted = F.broadcast(wanted) if wanted.count() <= _BROADCAST_IDS else wanted
+    texts = stored(docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]))
     sides = [texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
     both = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b")
 
@@ -121,46 +146,48 @@ def group_similar(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataF
     Rows that share an id count as one text.
     """
     plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    frequent = frequent_cells(plain, shingle)
+    counts = shingle_counts(plain, shingle)
+    # far more than what chance puts into one counter
+    frequent = counts.mean() + 6 * math.sqrt(counts.mean()) + 10
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexed = set()
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                sizes, sets, keys = [], [], []
+                sizes, sets, outlines, keys = [], [], [], []
                 for text in part.column(1):
                     hashes = shingle_hashes(text.as_py(), shingle)
                     name = int(mix(np.array([hashes.sum() + np.uint64(len(hashes))], np.uint64)).view(np.int64)[0])
                     sizes.append(len(hashes))
                     sets.append(name if len(hashes) else None)
-                    keys.append(index_keys(hashes, frequent, percent).view(np.int64) if len(hashes) and name not in indexed else [])
+                    outlines.append(np.bincount(hashes.view(np.int64) & (_OUTLINE - 1), minlength=_OUTLINE).clip(0, 65535).astype(np.uint16).tobytes())
+                    keys.append(index_keys(hashes, counts, frequent, percent).view(np.int64) if len(hashes) and name not in indexed else [])
                     indexed.add(name)
-                columns = [part.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-                yield pa.record_batch(columns, names=["doc_id", "n_shingles", "set", "keys"])
+                columns = [part.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(outlines), pa.array(keys, pa.list_(pa.int64()))]
+                yield pa.record_batch(columns, names=["doc_id", "n_shingles", "set", "outline", "keys"])
 
     # a set goes by a hash of its members; copies have it in common
-    found = reliable_checkpoint(plain.mapInArrow(index, "doc_id long, n_shingles long, set long, keys array<long>"))
-    members = found.where("set IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "set", "n_shingles")
-    sets = members.groupBy("set").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"))
-
-    from pyspark.sql import Window
-
+    found = stored(plain.mapInArrow(index, "doc_id long, n_shingles long, set long, outline binary, keys array<long>"))
+    members = found.where("set IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "set", "n_shingles", "outline")
+    # copies agree in everything but the id
+    sets = stored(members.groupBy("set").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("outline").alias("outline")))
+    outlines = sets.select("rep", "outline")
     met = (
         found.where("doc_id IS NOT NULL")
         .select("set", F.explode("keys").alias("key"))
         .withColumn("least", F.min("set").over(Window.partitionBy("key")))
         .where("set <> least")
     )
-    met = reliable_checkpoint(met.distinct())
+    met = stored(met.distinct())
     name = sets.select("set", "rep")
-    tested = reliable_checkpoint(
+    tested = stored(
         met.select("set", "least").distinct()
         .join(name, "set").withColumnRenamed("rep", "a")
         .join(name.select(F.col("set").alias("least"), F.col("rep").alias("b")), "least")
         .select("set", "least", "a", "b")
     )
-    links = reliable_checkpoint(_verified(tested.select("a", "b"), plain, shingle, percent))
+    links = stored(_verified(tested.select("a", "b"), plain, outlines, shingle, percent))
     groups = connected_components(links)
 
     # keys where a comparison failed: compare whatever is still apart there
@@ -169,16 +196,16 @@ def group_similar(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataF
     waiting = (
         met.join(open_keys, ["key", "least"], "left_semi").select("key", "set")
         .unionByName(open_keys.select("key", F.col("least").alias("set")))
-        .join(sets, "set")
+        .join(sets.select("set", "rep", "n_shingles"), "set")
         .join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left")
         .select("key", "rep", "n_shingles", F.coalesce("component", "rep").alias("component"))
     )
     other = waiting.select("key", F.col("rep").alias("rep_b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("component_b"))
     alike = F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent
     rest = waiting.join(other, "key").where((F.col("rep") < F.col("rep_b")) & (F.col("component") != F.col("component_b")) & alike)
-    rest = reliable_checkpoint(rest.select(F.col("rep").alias("a"), F.col("rep_b").alias("b")).distinct())
+    rest = stored(rest.select(F.col("rep").alias("a"), F.col("rep_b").alias("b")).distinct())
     known = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = reliable_checkpoint(_verified(rest.join(known, ["a", "b"], "left_anti"), plain, shingle, percent))
+    more = stored(_verified(rest.join(known, ["a", "b"], "left_anti"), plain, outlines, shingle, percent))
     groups = connected_components(links.unionByName(more)) if more.take(1) else groups
 
     placed = sets.join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left").select(

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwise.llm.components import connected_components
-from tabwise.session import read_table, reliable_checkpoint
+from tabwise.llm.storage import stored
+from tabwise.session import read_table
 
 _ERROR_WIDTH = 4.0  # the bound, in standard deviations of an estimate
 _PAIRS = 1 << 16  # pairs computed exactly at once
@@ -118,7 +119,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, group_rows: int =
     """
     ok = F.exists("embedding", lambda x: x != 0) & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(ok & F.col("label").isNotNull() & F.col("vec_id").isNotNull()).select("vec_id", "label", "embedding")
-    classes = reliable_checkpoint(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")))
+    classes = stored(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")))
     n_classes = classes.count()
     bits, n_bands = band_layout(n_classes, threshold)
 
@@ -152,7 +153,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, group_rows: int =
     # many small groups share a call, so that calls have about the same size
     calls = max(1, n_classes * n_bands // (8 * group_rows))
     call = F.pmod(F.xxhash64(*keys, "low", "high"), F.lit(calls)).alias("call")
-    found = reliable_checkpoint(
+    found = stored(
         blocked.groupBy("dims", call).applyInPandas(lambda rows: _links(rows, threshold), "rep long, n_links long, least long")
     )
     counts = found.groupBy("rep").agg(F.sum("n_links").alias("outside"))
