@@ -29,7 +29,7 @@ from tabwise.operators import models as MO
 from tabwise.operators import splits as S
 from tabwise.operators.metrics import regression_metrics
 from tabwise.plans.baseline import time_order
-from tabwise.session import reliable_checkpoint, workspace
+from tabwise.session import data_key, reliable_checkpoint, workspace
 from tabwise.sources.readings import TARGET_COLUMN, TIMESTAMP_COLUMN, load_readings
 
 KEYS = ["reading_id", "received_at"]
@@ -37,7 +37,7 @@ FIXED = MO.BoostParams(n_estimators=100, max_depth=5, learning_rate=0.1, subsamp
 
 
 def _model_dir(spark: SparkSession, folder: str, output: str | None, name: str) -> str:
-    return os.path.join(workspace(spark, folder, output), "models", name)
+    return os.path.join(workspace(spark, folder, output), "models", data_key(spark, folder), name)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

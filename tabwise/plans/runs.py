@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabwise.operators import diagnostics as D
 from tabwise.operators import metrics as M
 from tabwise.session import read_table, workspace
+from tabwise.sources.csv_files import WRITE_OPTIONS
 
 RUN = ["run_id"]
 
@@ -261,9 +262,7 @@ def export_run_reports(spark: SparkSession, folder: str, output: str | None = No
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
-        .option("header", True)
-        .option("escape", '"')
-        .option("emptyValue", "")
+        .options(**WRITE_OPTIONS)
         .csv(os.path.join(out, "reports", "predictions"))
     )
     rows = metric_rows(spark, folder)
@@ -275,8 +274,7 @@ def export_run_reports(spark: SparkSession, folder: str, output: str | None = No
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
-        .option("header", True)
-        .option("encoding", "UTF-8")
+        .options(**WRITE_OPTIONS)
         .csv(os.path.join(out, "reports", "metrics"))
     )
     return rows.select("run_id", "problem_type", "metric", "value")

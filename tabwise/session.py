@@ -69,15 +69,23 @@ def _code_digest() -> str:
 _CODE_DIGEST = _code_digest()
 
 
-def _data_digest(data_folder: str) -> str:
-    """Names, sizes and modification times of a local data folder's files
-    (the folder path alone for remote storage)."""
-    parts = [os.path.abspath(data_folder)]
-    if os.path.isdir(data_folder):
-        for name in sorted(os.listdir(data_folder)):
-            st = os.stat(os.path.join(data_folder, name))
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-    return "|".join(parts)
+def data_key(spark: SparkSession, data_folder: str) -> str:
+    """Key of a data folder's present files and of this library's code.
+
+    State that a job saves to reuse it is kept under this key, so changed data
+    never meets old results. Files are listed by Spark's own file system, with
+    their sizes and modification times, so any storage works.
+    """
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(data_folder)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    found = []
+    files = fs.listFiles(path, True) if fs.exists(path) else None
+    while files is not None and files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
+    text = "|".join([fs.makeQualified(path).toString(), *sorted(found), _CODE_DIGEST])
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def workspace(spark: SparkSession, data_folder: str, explicit: str | None = None) -> str:
@@ -93,5 +101,4 @@ def workspace(spark: SparkSession, data_folder: str, explicit: str | None = None
     base = checkpoint_dir(spark).rstrip("/")
     if base.startswith("file:"):
         base = base[len("file:"):]
-    key = hashlib.sha1((_data_digest(data_folder) + _CODE_DIGEST).encode()).hexdigest()[:16]
-    return f"{os.path.dirname(base)}/tabwise-work/{key}"
+    return f"{os.path.dirname(base)}/tabwise-work/{data_key(spark, data_folder)}"

@@ -10,7 +10,6 @@ pass through.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,25 +52,8 @@ def load_readings_frame(raw: DataFrame) -> DataFrame:
     return deduped.select(*typed_projection(deduped))
 
 
-def loaded_table_path(spark: SparkSession, folder: str) -> str:
-    """Where the typed readings table of ``folder`` is written once loaded."""
-    from tabwise.session import workspace
-
-    return os.path.join(workspace(spark, folder), "tables", "readings_loaded")
-
-
 def load_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The loaded readings table of a data folder.
-
-    When the typed table was already written for this data folder (the
-    workspace key covers the folder's files and this library's code), it is
-    read instead of deduplicating the feed again. Only local folders, whose
-    files can be fingerprinted, are reused this way.
-    """
-    if os.path.isdir(folder):
-        path = loaded_table_path(spark, folder)
-        if os.path.exists(os.path.join(path, "_SUCCESS")):
-            return spark.read.parquet(path)
+    """The loaded readings of a data folder, always from the feed itself."""
     return load_readings_frame(raw_readings(spark, folder))
 
 

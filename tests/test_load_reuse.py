@@ -1,15 +1,66 @@
-"""Later readings jobs read the typed table once the load job has written it."""
+"""Jobs follow their data: changed tables are read again, in any storage layout."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
 
 from tabwise.plans.readings import load_readings_job
-from tabwise.sources.readings import load_readings, load_readings_frame, raw_readings
-
-
-def test_written_table_is_reused(spark, sf_small):
-    fresh = load_readings_frame(raw_readings(spark, sf_small))
-    load_readings_job(spark, sf_small)
-    reused = load_readings(spark, sf_small)
-    plan = reused._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
-    assert all("readings_loaded" in f for f in reused.inputFiles())
-    assert reused.schema.simpleString() == fresh.schema.simpleString()
-    assert reused.exceptAll(fresh).count() == 0 and fresh.exceptAll(reused).count() == 0
+from tabwise.plans.requests import free_names, split_request, _prepared_rows
+from tabwise.plans.uploads import ingest_uploads, uploaded_table
+from tabwise.sources import csv_uploads
+from tabwise.sources.readings import load_readings
+from tabwise.streaming.readings_stream import stream_clean_readings
+
+
+def copied(spark, source, target, table, keep):
+    """Write the rows of a table that ``keep`` holds for, as a folder of part files."""
+    rows = spark.read.parquet(os.path.join(source, f"{table}.parquet")).where(keep)
+    rows.repartition(3).write.mode("overwrite").parquet(os.path.join(target, f"{table}.parquet"))
+    return rows
+
+
+def test_load_follows_the_feed(spark, sf_small, tmp_path):
+    folder = str(tmp_path)
+    copied(spark, sf_small, folder, "readings", "reading_id % 2 = 0")
+    before = load_readings_job(spark, folder).count()
+    rows = copied(spark, sf_small, folder, "readings", "reading_id % 8 = 0")
+    assert load_readings(spark, folder).count() == rows.distinct().count() < before
+
+
+@pytest.mark.parametrize("layout", ["folder", "file"])
+def test_streams_read_whole_tables(spark, sf_small, tmp_path, layout):
+    folder = str(tmp_path / "data") if layout == "folder" else sf_small
+    if layout == "folder":
+        copied(spark, sf_small, folder, "readings", "true")
+    found = stream_clean_readings(spark, folder, output=str(tmp_path / "out")).count()
+    wanted = spark.read.parquet(os.path.join(sf_small, "readings.parquet")).select("reading_id").distinct().count()
+    assert found == wanted
+
+
+def test_ingestion_follows_the_uploads(spark, sf_small, tmp_path):
+    folder, out = str(tmp_path / "data"), str(tmp_path / "out")
+    copied(spark, sf_small, folder, "uploads", "true")
+    ingest_uploads(spark, folder, output=out)
+    # made-up new contents for every upload
+    rows = spark.read.parquet(os.path.join(sf_small, "uploads.parquet"))
+    rows.withColumn("content", F.encode(F.lit("a,b\n1,2\n3,4\n"), "UTF-8")).write.mode("overwrite").parquet(os.path.join(folder, "uploads.parquet"))
+    for r in ingest_uploads(spark, folder, output=out).collect():
+        assert r.n_kept == uploaded_table(spark, out, r.upload_id).count() == 2
+
+
+def test_very_long_fields(spark):
+    text = "a,b\n1," + "x" * 200_000 + "\n"
+    uploads = spark.createDataFrame([(1, text.encode())], "upload_id bigint, content binary")
+    fields = csv_uploads.records(csv_uploads.decode_uploads(uploads)).where("record_no = 1").first().fields
+    assert [len(f) for f in fields] == [1, 200_000]
+
+
+def test_uploaded_columns_keep_their_values(spark):
+    frame = spark.createDataFrame([(i * 7, i * 3, i % 5, float(i)) for i in range(40)], "rank long, fold long, h long, y double")
+    names = free_names(frame.columns)
+    assert names == {"rank": "rank_", "fold": "fold_", "h": "h_", "y": "y"}
+    rows = _prepared_rows(frame.toDF(*names.values()), "y", None)
+    train, test = split_request(rows, "y", None, "regression", 42, 3)
+    kept = train.select("rank_", "fold_", "h_", "y").unionByName(test.select("rank_", "fold_", "h_", "y"))
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, frame.collect()))

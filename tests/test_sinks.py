@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwise.plans import readings, runs
+from tabwise.sources.csv_files import read_csv
 from tabwise.sources.readings import raw_readings
 
 
@@ -47,3 +48,17 @@ def test_run_reports_replace_on_rerun(spark, sf_small, tmp_path):
     distinct = runs.predictions_report(spark, sf_small).where(F.col("run_id") == run_id).count()
     assert preds.count() == distinct and preds.columns == ["Actual", "Prediction"]
     assert os.path.isdir(str(tmp_path / "reports" / "predictions"))
+
+
+def test_run_reports_keep_text(spark, tmp_path):
+    # made-up labels with spaces, quotes and line breaks
+    labels = [" Rain", "Rain ", 'a "b", c', "two\nlines", "plain"]
+    rows = [(1, i, i, a, b, None, None) for i, (a, b) in enumerate(zip(labels, labels[::-1]))]
+    schema = "run_id long, row_key long, position long, actual_class string, predicted_class string, prob_positive double, scored_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "class_predictions.parquet"))
+    spark.createDataFrame([], "run_id long, row_key long, position long, actual double, predicted double, scored_at timestamp_ntz").write.parquet(
+        str(tmp_path / "value_predictions.parquet")
+    )
+    runs.export_run_reports(spark, str(tmp_path), output=str(tmp_path / "out"))
+    back = read_csv(spark, str(tmp_path / "out" / "reports" / "predictions" / "run_id=1"), T.StructType.fromDDL("Actual string, Prediction string"))
+    assert sorted(map(tuple, back.collect())) == sorted(zip(labels, labels[::-1]))
