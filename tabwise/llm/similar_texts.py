@@ -200,6 +200,10 @@ def group_similar(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataF
         .join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left")
         .select("key", "rep", "n_shingles", F.coalesce("component", "rep").alias("component"))
     )
+    # the shingles of one passage gather the same texts; one key of these gives all pairs
+    same = ["members", "n_members"]
+    gathered = waiting.groupBy("key").agg(F.bit_xor(F.xxhash64("rep")).alias("members"), F.count("*").alias("n_members"))
+    waiting = stored(waiting.join(gathered.groupBy(*same).agg(F.min("key").alias("key")).select("key"), "key"))
     other = waiting.select("key", F.col("rep").alias("rep_b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("component_b"))
     alike = F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent
     rest = waiting.join(other, "key").where((F.col("rep") < F.col("rep_b")) & (F.col("component") != F.col("component_b")) & alike)

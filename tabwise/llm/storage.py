@@ -19,6 +19,7 @@ def stored(df: DataFrame) -> DataFrame:
     before = conf.get(_DROP_SHUFFLES)
     conf.set(_DROP_SHUFFLES, "true")
     try:
-        return reliable_checkpoint(df)
+        # a frame keeps the setting under which it was made, hence a new one
+        return reliable_checkpoint(df.select("*"))
     finally:
         conf.set(_DROP_SHUFFLES, before)
