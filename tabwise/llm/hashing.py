@@ -20,7 +20,7 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=64)  # lengths are powers of two, so all tables take twice the longest's memory
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
@@ -38,6 +38,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; several times faster here than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def text_bytes(text: str | bytes | None) -> np.ndarray:
     """The UTF-8 bytes of a text; none for null."""
     data = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else text or b""
@@ -89,4 +95,4 @@ def shingle_hashes(text: str | bytes | None, size: int) -> np.ndarray:
     total = np.full(runs, min(size, len(words)), np.uint64)
     for i in range(min(size, len(words))):
         total = total * np.uint64(_MULTIPLIER) + words[i : i + runs]
-    return np.unique(mix(total))
+    return sorted_distinct(mix(total))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwise.llm.hashing import _INVERSE, _power_table, mix, running_sums, text_bytes
+from tabwise.llm.hashing import _INVERSE, _power_table, mix, running_sums, sorted_distinct, text_bytes
 from tabwise.llm.storage import stored
 from tabwise.session import read_table
 
@@ -45,17 +45,18 @@ def _anchors(sums: np.ndarray, length: int) -> np.ndarray:
     size, grams = len(sums) - 1, length - _GRAM + 1
     found = []
     for at in range(0, size - length + 1, _CHUNK):
-        starts = np.arange(at, min(size - _GRAM + 1, at + _CHUNK + grams - 1))
+        end = min(size - _GRAM + 1, at + _CHUNK + grams - 1)
+        hashes = mix((sums[at + _GRAM : end + _GRAM] - sums[at:end]) * _power_table(_INVERSE, len(sums))[at:end])
         # the place below the hash makes the leftmost of equal ones the least
-        least = (_substring_hashes(sums, starts, starts + _GRAM) & ~_PLACE) | (starts - at).astype(np.uint64)
+        least = (hashes & ~_PLACE) | np.arange(end - at, dtype=np.uint64)
         span = 1
         while 2 * span <= grams:
             least = np.minimum(least[:-span], least[span:])
             span *= 2
         if span < grams:
             least = np.minimum(least[: span - grams], least[grams - span :])
-        found.append(np.unique(least & _PLACE).astype(np.int64) + at)
-    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+        found.append(sorted_distinct((least & _PLACE).view(np.int64)) + at)
+    return sorted_distinct(np.concatenate(found)) if found else np.zeros(0, np.int64)
 
 
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:

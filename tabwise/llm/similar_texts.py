@@ -48,8 +48,9 @@ def shingle_counts(docs: DataFrame, shingle: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _CELL_BITS, np.int32)
         for batch in batches:
-            for text in batch.column(0):
-                np.add.at(counts, _cells(shingle_hashes(text.as_py(), shingle)), 1)
+            for at in range(0, len(batch), 512):
+                found = [_cells(shingle_hashes(text.as_py(), shingle)) for text in batch.column(0).slice(at, 512)]
+                counts += np.bincount(np.concatenate(found), minlength=len(counts)).astype(np.int32)
         blocks = range(0, len(counts), _BLOCK)
         yield pa.record_batch([pa.array(blocks), pa.array([counts[b : b + _BLOCK].tobytes() for b in blocks])], names=["block", "counts"])
 
