@@ -364,11 +364,14 @@ def current_versions(versions: DataFrame) -> DataFrame:
 
 
 def merge_reading_corrections(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Upsert the feed into the current observations table (one row per reading)."""
+    """Upsert the feed into the current observations table (one row per reading).
+
+    The table lasts: a later run over the same ``output`` merges into what earlier
+    runs left, and rows that it has already seen change nothing.
+    """
     from tabwise.streaming.readings_stream import CurrentTable
 
     table = CurrentTable(spark, os.path.join(workspace(spark, folder, output), "tables", "current_readings"))
-    table.reset()
     table.merge(raw_readings(spark, folder))
     return table.read().select(*CURRENT_COLUMNS, "n_versions")
 

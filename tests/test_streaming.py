@@ -4,6 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
+import compare
+from tabwise.plans import readings
 from tabwise.plans.readings import current_versions
 from tabwise.streaming import readings_stream as RS
 
@@ -45,3 +47,22 @@ def test_profile_stream_counts(spark, odd_dir, tmp_path):
     n, missing = count_rows_and_missing(raw)
     distinct = distinct_counts(raw)
     assert got == {c: (n, missing[c], distinct[c]) for c in raw.columns}
+
+
+def test_merge_keeps_one_lasting_table(spark, sf_small, tmp_path):
+    feed = spark.read.parquet(os.path.join(sf_small, "readings.parquet"))
+    early = feed.where("reading_id % 3 <> 0 OR received_at < TIMESTAMP_NTZ '2025-03-01'")
+    early.write.parquet(str(tmp_path / "early" / "readings.parquet"))
+    out = str(tmp_path / "out")
+
+    def merged(folder):
+        return sorted(map(repr, readings.merge_reading_corrections(spark, folder, out).collect()))
+
+    first = merged(str(tmp_path / "early"))
+    both = merged(sf_small)
+    table = sorted(os.listdir(os.path.join(out, "tables", "current_readings", "current")))
+    assert len(first) < len(both)
+    assert merged(str(tmp_path / "early")) == both
+    assert sorted(os.listdir(os.path.join(out, "tables", "current_readings", "current"))) == table
+    want = compare.duck(sf_small)
+    compare.assert_same(readings.merge_reading_corrections(spark, sf_small, out), want, readings.MERGE_READING_CORRECTIONS_SQL)
