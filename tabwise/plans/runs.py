@@ -193,6 +193,28 @@ def evaluate_runs(spark: SparkSession, folder: str, output: str | None = None) -
     return spark.read.parquet(path)
 
 
+def rank_dataset_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank the scored runs on the same dataset, target and problem type, best first.
+
+    Regression runs compete by RMSE, classification runs by accuracy; equal scores
+    rank by run id. Runs without a dataset or target of their own (null) used the
+    readings or the detected target, and compete with each other.
+    """
+    score = F.when(F.col("problem_type") == "regression", F.col("rmse")).otherwise(F.col("accuracy"))
+    scored = evaluation_table(spark, folder).select("run_id", "problem_type", score.alias("score")).where("score IS NOT NULL")
+    rivals = Window.partitionBy("upload_id", "target_column", "problem_type")
+    worse = F.when(F.col("problem_type") == "regression", F.col("score")).otherwise(-F.col("score"))
+    return read_table(spark, folder, "model_runs").select("run_id", "upload_id", "target_column").join(scored, "run_id").select(
+        "run_id",
+        "upload_id",
+        "target_column",
+        "problem_type",
+        "score",
+        F.row_number().over(rivals.orderBy(worse, "run_id")).alias("rank"),
+        F.count("*").over(rivals).alias("n_runs"),
+    )
+
+
 def metric_rows(spark: SparkSession, folder: str) -> DataFrame:
     table = evaluation_table(spark, folder)
     reg = M.metrics_long(
@@ -388,6 +410,13 @@ UNION ALL
 SELECT run_id, 'classification', n, NULL, NULL, NULL, accuracy, weighted_precision, weighted_recall,
   weighted_f1 FROM ({CLASSIFICATION_BY_RUN_SQL})"""
 
+RANK_DATASET_RUNS_SQL = f"""WITH e AS (SELECT run_id, problem_type, coalesce(rmse, accuracy) AS score FROM ({EVALUATE_RUNS_SQL}))
+SELECT run_id, upload_id, target_column, e.problem_type, score,
+  row_number() OVER (PARTITION BY upload_id, target_column, e.problem_type
+    ORDER BY CASE e.problem_type WHEN 'regression' THEN score ELSE -score END, run_id)::INT AS rank,
+  count(*) OVER (PARTITION BY upload_id, target_column, e.problem_type) AS n_runs
+FROM e JOIN model_runs USING (run_id) WHERE score IS NOT NULL"""
+
 _METRIC_ROWS = f"""e AS ({EVALUATE_RUNS_SQL}),
 m AS (
   SELECT run_id, problem_type, 1 AS ordinal, 'MAE' AS metric, mae AS value FROM e WHERE problem_type = 'regression'

@@ -5,13 +5,14 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from tabwise.plans import baseline, profiles, readings, runs
+from tabwise.plans import baseline, curation, profiles, readings, runs
 from tabwise.streaming import readings_stream
 
 RUN_QUERIES = [
     "residuals", "mae", "rmse", "r2", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1",
     "confusion_matrix", "fit_trendline", "residual_histogram", "prediction_series", "prediction_sample",
     "class_prediction_sample", "roc_auc", "roc_curve", "metrics_report", "predictions_report",
+    "rank_dataset_runs",
 ]
 
 
@@ -40,7 +41,8 @@ READINGS_QUERIES = [
     (readings, "impute_mode"), (readings, "preprocess_summary"), (readings_stream, "stream_clean_readings"),
     (readings_stream, "stream_readings_profile"), (readings, "one_hot"), (readings, "select_features"),
     (profiles, "column_profile"), (profiles, "detect_timestamp"), (profiles, "detect_problem"),
-    (profiles, "detect_roles"), (profiles, "inspect_readings"),
+    (profiles, "detect_roles"), (profiles, "inspect_readings"), (curation, "curate_readings"),
+    (curation, "feature_drift"),
 ]
 
 
