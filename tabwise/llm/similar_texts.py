@@ -8,10 +8,18 @@ until the texts must agree on more frequent shingles than strangers can stand
 between, which leaves two that are neighbours in both.
 
 Texts that meet at an index key are first compared with the least of them. Where
-that links them all, nothing is left to do, however many they are; only among
-the others is every pair from different groups compared. A text's shingles are
-also counted by hash in a few cells; where two texts' cells leave no room for
-enough shared ones, the texts themselves are not fetched.
+that links them all, nothing is left to do, however many they are. Where a few met
+and some stay apart, all pairs from different groups are compared.
+
+Where many met, the index is extended. The smallest set among them, of those that
+can be similar at all, is their pivot. A set that is not similar to the pivot but to
+another set shares shingles with it that the pivot lacks: otherwise it would share as
+many with the pivot, which is no larger than the other. So the combination of a pivot
+and one of the rarest shingles beyond it is a key at which such pairs meet again,
+while texts that have only the pivot's shingles in common do not.
+
+A text's shingles are also counted by hash in a few cells; where two texts' cells
+leave no room for enough shared ones, the texts themselves are not fetched.
 """
 
 from __future__ import annotations
@@ -103,39 +111,75 @@ def _possible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(compare, "a long, b long")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, outlines: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``: ids of texts) that reach the threshold."""
-    pairs = stored(_possible(pairs, outlines, percent))
+def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``: ids of texts) with both texts."""
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     # few ids travel to the texts; with more of them, both sides are shuffled
     wanted = F.broadcast(wanted) if wanted.count() <= _BROADCAST_IDS else wanted
     texts = stored(docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]))
     sides = [texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
-    both = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b")
+    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recent: OrderedDict[int, np.ndarray] = OrderedDict()  # rows that share a text come one after the other
 
-        def shingles(doc_id: int, text) -> np.ndarray:
-            if doc_id not in recent:
-                recent[doc_id] = shingle_hashes(text.as_py(), shingle)
-                if len(recent) > 8:
-                    recent.popitem(last=False)
-            return recent[doc_id]
+def _compared(batch: pa.RecordBatch, shingle: int, recent: OrderedDict) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Both sets of each row and how many shingles they share."""
+    ids_a, ids_b, texts_a, texts_b = batch.columns
+    for b, text_a, text_b in zip(ids_b.to_pylist(), texts_a, texts_b):
+        if b not in recent:  # rows that share a text come one after the other
+            recent[b] = shingle_hashes(text_b.as_py(), shingle)
+            if len(recent) > 8:
+                recent.popitem(last=False)
+        left, right = shingle_hashes(text_a.as_py(), shingle), recent[b]
+        yield left, right, len(np.intersect1d(left, right, assume_unique=True))
 
+
+def _verified(pairs: DataFrame, docs: DataFrame, outlines: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``: ids of texts) that reach the threshold."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent: OrderedDict[int, np.ndarray] = OrderedDict()
         for batch in batches:
-            ids_a, ids_b, texts_a, texts_b = batch.columns
-            linked = []
-            for a, b, text_a, text_b in zip(ids_a.to_pylist(), ids_b.to_pylist(), texts_a, texts_b):
-                left, right = shingle_hashes(text_a.as_py(), shingle), shingles(b, text_b)
-                shared = len(np.intersect1d(left, right, assume_unique=True))
-                linked.append(100 * shared >= percent * (len(left) + len(right) - shared))
+            linked = [100 * n >= percent * (len(a) + len(b) - n) for a, b, n in _compared(batch, shingle, recent)]
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    return both.mapInArrow(compare, "a long, b long")
+    return _with_texts(stored(_possible(pairs, outlines, percent)), docs).mapInArrow(compare, "a long, b long")
+
+
+def keys_beyond(own: np.ndarray, pivot: np.ndarray, shared: int, counts: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles of a set beyond its pivot's, of which similar sets share one at least.
 
+    That holds for pairs of which one set or both are not similar to the pivot. The
+    pivot has ``shared`` of the set's shingles and is no larger than either set.
+    """
+    n, least = len(own), len(pivot)
+    other = max(least, -(-n * percent // 100))
+    common = -(-percent * (n + other) // (100 + percent)) - shared
+    if 100 * shared >= percent * (n + least - shared):  # then the other set is not similar to the pivot
+        common = max(common, percent * (n - least) // (100 + percent) + 1)
+    beyond = np.setdiff1d(own, pivot, assume_unique=True)
+    order = np.argsort(counts[_cells(beyond)], kind="stable")
+    return beyond[order[: max(0, len(beyond) - common + 1)]]
+
+
+def _beyond_pivots(pairs: DataFrame, docs: DataFrame, counts: np.ndarray, shingle: int, percent: int) -> DataFrame:
+    """For each text ``a`` and pivot ``b``, whether they are ``linked``, and the ``keys`` beyond the pivot."""
 
-def group_similar(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent: OrderedDict[int, np.ndarray] = OrderedDict()
+        for batch in batches:
+            for at in range(0, len(batch), 512):
+                part = batch.slice(at, 512)
+                linked, keys = [], []
+                for a, b, n in _compared(part, shingle, recent):
+                    linked.append(100 * n >= percent * (len(a) + len(b) - n))
+                    keys.append(keys_beyond(a, b, n, counts, percent).view(np.int64))
+                columns = [part.column(0), part.column(1), pa.array(linked, pa.bool_()), pa.array(keys, pa.list_(pa.int64()))]
+                yield pa.record_batch(columns, names=["a", "b", "linked", "keys"])
+
+    return _with_texts(pairs, docs).mapInArrow(compare, "a long, b long, linked boolean, keys array<long>")
+
+
+def group_similar(docs: DataFrame, percent: int = 80, shingle: int = 5, few: int = 32) -> DataFrame:
     """Groups of texts that links of at least ``percent`` Jaccard similarity hold together.
 
     ``docs`` needs ``doc_id`` and ``text``. A text is the set of its distinct runs
@@ -144,7 +188,8 @@ def group_similar(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataF
     ``component_id``, the least ``doc_id`` that links reach, for every row. Texts
     without words, null ones included, have an empty set and link with nothing,
     as do rows without an id. Texts with equal sets are indexed and compared once.
-    Rows that share an id count as one text.
+    Rows that share an id count as one text. Keys at which more than ``few`` texts
+    meet get pivots; this changes the work, not the result.
     """
     plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     counts = shingle_counts(plain, shingle)
@@ -204,14 +249,33 @@ def group_similar(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataF
     # the shingles of one passage gather the same texts; one key of these gives all pairs
     same = ["members", "n_members"]
     gathered = waiting.groupBy("key").agg(F.bit_xor(F.xxhash64("rep")).alias("members"), F.count("*").alias("n_members"))
-    waiting = stored(waiting.join(gathered.groupBy(*same).agg(F.min("key").alias("key")).select("key"), "key"))
-    other = waiting.select("key", F.col("rep").alias("rep_b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("component_b"))
-    alike = F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent
-    rest = waiting.join(other, "key").where((F.col("rep") < F.col("rep_b")) & (F.col("component") != F.col("component_b")) & alike)
-    rest = stored(rest.select(F.col("rep").alias("a"), F.col("rep_b").alias("b")).distinct())
+    waiting = stored(waiting.join(gathered.groupBy(*same).agg(F.min("key").alias("key")).select("key", "n_members"), "key"))
+
+    def pairs_apart(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        """Pairs that meet ``on`` columns, are in different groups and of similar size."""
+        right = right.select(*on, *[F.col(c).alias(f"{c}_b") for c in ("rep", "n_shingles", "component", "linked")])
+        alike = F.least("n_shingles", "n_shingles_b") * 100 >= F.greatest("n_shingles", "n_shingles_b") * percent
+        once = F.col("linked_b") | (F.col("rep") < F.col("rep_b"))
+        met = left.join(right, on).where(once & (F.col("component") != F.col("component_b")) & alike)
+        return met.select(F.least("rep", "rep_b").alias("a"), F.greatest("rep", "rep_b").alias("b"))
+
+    small = waiting.where(F.col("n_members") <= few).withColumn("linked", F.lit(False))
+    rest = pairs_apart(small, small, ["key"])
+
+    # sizes of similar sets are at most one step apart, so they share one of two ranges
+    step = F.floor(F.log("n_shingles") / (math.log(100 / percent) * (1 + 1e-9)))
+    ranged = waiting.where(F.col("n_members") > few).withColumn("range", F.explode(F.array(step, step + 1)))
+    pivots = ranged.groupBy("key", "range").agg(F.min(F.struct("n_shingles", "rep"))["rep"].alias("b"))
+    assigned = stored(ranged.join(pivots, ["key", "range"]).where("rep <> b").select(F.col("rep").alias("a"), "b").distinct())
+    beyond = stored(_beyond_pivots(assigned, plain, counts, shingle, percent))
+    links = links.unionByName(beyond.where("linked").select("a", "b"))
+    members = waiting.select("rep", "n_shingles", "component").distinct()
+    extended = beyond.withColumnRenamed("a", "rep").join(members, "rep").withColumn("key", F.explode("keys"))
+    rest = stored(rest.unionByName(pairs_apart(extended.where("NOT linked"), extended, ["b", "key"])).distinct())
+
     known = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = stored(_verified(rest.join(known, ["a", "b"], "left_anti"), plain, outlines, shingle, percent))
-    groups = connected_components(links.unionByName(more)) if more.take(1) else groups
+    more = _verified(rest.join(known, ["a", "b"], "left_anti"), plain, outlines, shingle, percent)
+    groups = connected_components(stored(links.unionByName(more)))
 
     placed = sets.join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left").select(
         "set", F.coalesce("component", "rep").alias("component_id")

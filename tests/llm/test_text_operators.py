@@ -52,7 +52,16 @@ def shingles(text, size=5):
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def test_groups_of_similar_texts(spark, odd_texts):
+@pytest.mark.parametrize("few", [32, 0])  # 0: every key gets pivots
+def test_groups_of_similar_texts(spark, odd_texts, few):
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(60)]
+    # near copies around the threshold, some of which resemble only one another
+    for n in range(120):
+        near = list(base)
+        for _ in range(rng.randint(0, 4)):
+            near[rng.randrange(60)] = f"v{rng.randrange(6)}"
+        odd_texts = [*odd_texts, (5000 + n, " ".join(near[: rng.randint(50, 60)]))]
     sets = {i: shingles(t) for i, t in odd_texts}
     group = {i: i for i in sets}
     for a in sets:
@@ -60,7 +69,7 @@ def test_groups_of_similar_texts(spark, odd_texts):
             if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0:
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
-    found = group_similar(docs_of(spark, [(i, t, None, None) for i, t in odd_texts])).collect()
+    found = group_similar(docs_of(spark, [(i, t, None, None) for i, t in odd_texts]), few=few).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
