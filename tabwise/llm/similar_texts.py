@@ -145,38 +145,47 @@ def _verified(pairs: DataFrame, docs: DataFrame, outlines: DataFrame, shingle: i
     return _with_texts(stored(_possible(pairs, outlines, percent)), docs).mapInArrow(compare, "a long, b long")
 
 
-def keys_beyond(own: np.ndarray, pivot: np.ndarray, shared: int, counts: np.ndarray, percent: int) -> np.ndarray:
+def keys_beyond(own: np.ndarray, pivot: np.ndarray, shared: int, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """Shingles of a set beyond its pivot's, of which similar sets share one at least.
 
+    The second result says how many of them are enough for sets that are no smaller.
+
     That holds for pairs of which one set or both are not similar to the pivot. The
     pivot has ``shared`` of the set's shingles and is no larger than either set.
     """
     n, least = len(own), len(pivot)
-    other = max(least, -(-n * percent // 100))
-    common = -(-percent * (n + other) // (100 + percent)) - shared
-    if 100 * shared >= percent * (n + least - shared):  # then the other set is not similar to the pivot
-        common = max(common, percent * (n - least) // (100 + percent) + 1)
     beyond = np.setdiff1d(own, pivot, assume_unique=True)
+    similar = 100 * shared >= percent * (n + least - shared)
+
+    def enough(other: int) -> int:
+        """How many keys suffice for sets of ``other`` shingles or more."""
+        common = -(-percent * (n + other) // (100 + percent)) - shared
+        if similar:  # then the other set is not similar to the pivot
+            common = max(common, percent * (n - least) // (100 + percent) + 1)
+        return max(0, len(beyond) - common + 1)
+
     order = np.argsort(counts[_cells(beyond)], kind="stable")
-    return beyond[order[: max(0, len(beyond) - common + 1)]]
+    return beyond[order[: enough(max(least, -(-n * percent // 100)))]], enough(n)
 
 
 def _beyond_pivots(pairs: DataFrame, docs: DataFrame, counts: np.ndarray, shingle: int, percent: int) -> DataFrame:
-    """For each text ``a`` and pivot ``b``, whether they are ``linked``, and the ``keys`` beyond the pivot."""
+    """For each text ``a`` and pivot ``b``, whether they are ``linked``, the ``keys`` beyond the pivot and how many are ``enough``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent: OrderedDict[int, np.ndarray] = OrderedDict()
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                linked, keys = [], []
+                linked, keys, enough = [], [], []
                 for a, b, n in _compared(part, shingle, recent):
                     linked.append(100 * n >= percent * (len(a) + len(b) - n))
-                    keys.append(keys_beyond(a, b, n, counts, percent).view(np.int64))
-                columns = [part.column(0), part.column(1), pa.array(linked, pa.bool_()), pa.array(keys, pa.list_(pa.int64()))]
-                yield pa.record_batch(columns, names=["a", "b", "linked", "keys"])
+                    found, first = keys_beyond(a, b, n, counts, percent)
+                    keys.append(found.view(np.int64))
+                    enough.append(first)
+                columns = [part.column(0), part.column(1), pa.array(linked, pa.bool_()), pa.array(keys, pa.list_(pa.int64())), pa.array(enough, pa.int64())]
+                yield pa.record_batch(columns, names=["a", "b", "linked", "keys", "enough"])
 
-    return _with_texts(pairs, docs).mapInArrow(compare, "a long, b long, linked boolean, keys array<long>")
+    return _with_texts(pairs, docs).mapInArrow(compare, "a long, b long, linked boolean, keys array<long>, enough long")
 
 
 def group_similar(docs: DataFrame, percent: int = 80, shingle: int = 5, few: int = 32) -> DataFrame:
@@ -253,13 +262,15 @@ def group_similar(docs: DataFrame, percent: int = 80, shingle: int = 5, few: int
 
     def pairs_apart(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
         """Pairs that meet ``on`` columns, are in different groups and of similar size."""
-        right = right.select(*on, *[F.col(c).alias(f"{c}_b") for c in ("rep", "n_shingles", "component", "linked")])
+        right = right.select(*on, *[F.col(c).alias(f"{c}_b") for c in ("rep", "n_shingles", "component", "linked", "first")])
         alike = F.least("n_shingles", "n_shingles_b") * 100 >= F.greatest("n_shingles", "n_shingles_b") * percent
         once = F.col("linked_b") | (F.col("rep") < F.col("rep_b"))
-        met = left.join(right, on).where(once & (F.col("component") != F.col("component_b")) & alike)
+        # the smaller set, or both of equal size, must have the key among its first
+        first = (F.col("first") | (F.col("n_shingles") > F.col("n_shingles_b"))) & (F.col("first_b") | (F.col("n_shingles") < F.col("n_shingles_b")))
+        met = left.join(right, on).where(once & (F.col("component") != F.col("component_b")) & alike & first)
         return met.select(F.least("rep", "rep_b").alias("a"), F.greatest("rep", "rep_b").alias("b"))
 
-    small = waiting.where(F.col("n_members") <= few).withColumn("linked", F.lit(False))
+    small = waiting.where(F.col("n_members") <= few).withColumns({"linked": F.lit(False), "first": F.lit(True)})
     rest = pairs_apart(small, small, ["key"])
 
     # sizes of similar sets are at most one step apart, so they share one of two ranges
@@ -270,7 +281,8 @@ def group_similar(docs: DataFrame, percent: int = 80, shingle: int = 5, few: int
     beyond = stored(_beyond_pivots(assigned, plain, counts, shingle, percent))
     links = links.unionByName(beyond.where("linked").select("a", "b"))
     members = waiting.select("rep", "n_shingles", "component").distinct()
-    extended = beyond.withColumnRenamed("a", "rep").join(members, "rep").withColumn("key", F.explode("keys"))
+    extended = beyond.withColumnRenamed("a", "rep").join(members, "rep").select("*", F.posexplode("keys").alias("place", "key"))
+    extended = extended.withColumn("first", F.col("place") < F.col("enough"))
     rest = stored(rest.unionByName(pairs_apart(extended.where("NOT linked"), extended, ["b", "key"])).distinct())
 
     known = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
