@@ -18,6 +18,7 @@ from tabwise.llm.mixing import WORD, mix_sources
 from tabwise.llm.packing import pack_documents
 from tabwise.llm.repeated_passages import remove_repeats
 from tabwise.llm.similar_texts import group_similar
+from tabwise.llm.storage import stored
 from tabwise.session import checkpoint_dir, read_table
 
 
@@ -27,9 +28,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
+    """The first document of each group of near duplicates, and one of identical rows."""
     copies = group_similar(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    first = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    shared = stored(docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id"))
+    if shared.isEmpty():
+        return first
+    once = first.join(shared, "doc_id", "left_semi").select(*docs.columns).distinct()
+    return first.join(shared, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

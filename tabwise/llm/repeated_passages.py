@@ -34,6 +34,7 @@ _CHUNK = 1 << 19  # anchors are sought in stretches of so many bytes
 _PLACE = np.uint64((1 << 20) - 1)
 _OUTSIDE = 0xFF  # never part of UTF-8 text; stands for what lies beyond a document
 _STRINGS = 20_000  # strings sorted together, about
+_ROW = ["doc_id", "version"]  # the version, a hash of the text, tells rows apart that share an id
 
 
 def _substring_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -60,43 +61,48 @@ def _anchors(sums: np.ndarray, length: int) -> np.ndarray:
 
 
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
-    """``gram``, ``around``, ``doc_id`` and ``place`` of every anchor. A whole copy of
-    an earlier text gives one row instead, with ``place`` -1."""
+    """``gram``, ``around``, ``doc_id``, ``version`` and ``place`` of every anchor. A whole
+    copy of an earlier text gives one row instead, with ``place`` -1. Rows that agree in
+    id and text have their anchors in common; a task gives them once."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first: dict[int, int] = {}  # least id of each text that this task has read
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                columns: list[list[np.ndarray]] = [[], [], [], []]
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
+                columns: list[list[np.ndarray]] = [[], [], [], [], []]
+                for doc_id, version, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
                     data = text_bytes(text.as_py())
                     if len(data) < length:
                         continue
                     sums = running_sums(data)
                     whole = int(sums[-1]) ^ len(data)
-                    if first.setdefault(whole, doc_id) < doc_id:
-                        row = [np.zeros(1, np.uint64), np.zeros(1, np.uint64), np.array([doc_id]), np.array([-1])]
+                    earliest = first.get(whole)
+                    if earliest == doc_id:
+                        continue
+                    if earliest is not None and earliest < doc_id:
+                        row = [np.zeros(1, np.uint64), np.zeros(1, np.uint64), np.array([doc_id]), np.array([version]), np.array([-1])]
                     else:
                         first[whole] = doc_id
                         places = _anchors(sums, length)
                         low, high = np.maximum(places - (length - _GRAM), 0), np.minimum(places + length, len(data))
                         reach = ((places - low) * (2 * length) + high - places).astype(np.uint64)
                         around = mix(_substring_hashes(sums, low, high) + reach)
-                        row = [_substring_hashes(sums, places, places + _GRAM), around, np.full(len(places), doc_id), places]
+                        row = [_substring_hashes(sums, places, places + _GRAM), around, np.full(len(places), doc_id), np.full(len(places), version), places]
                     for column, values in zip(columns, row):
                         column.append(values)
                 if columns[0]:
                     arrays = [pa.array(np.concatenate(c).view(np.int64)) for c in columns]
-                    yield pa.record_batch([*arrays[:3], arrays[3].cast(pa.int32())], names=["gram", "around", "doc_id", "place"])
+                    yield pa.record_batch([*arrays[:4], arrays[4].cast(pa.int32())], names=["gram", "around", "doc_id", "version", "place"])
 
-    return docs.mapInArrow(find, "gram long, around long, doc_id long, place int")
+    return docs.mapInArrow(find, "gram long, around long, doc_id long, version long, place int")
 
 
 def repeated_windows(columns: Iterator[np.ndarray], rank: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each column that ends a window, the strings whose window an earlier string has.
 
-    ``columns`` gives one byte of every string at a time; ``rank`` is the strings' order.
+    ``columns`` gives one byte of every string at a time; ``rank`` is the strings' order,
+    in which equally early ones are equal.
     """
     order, agree_from = np.arange(len(rank)), np.zeros(len(rank), np.int64)
     for end, column in enumerate(columns):
@@ -118,22 +124,26 @@ def repeated_windows(columns: Iterator[np.ndarray], rank: np.ndarray, length: in
 
 
 def _edge_repeats(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
-    """Repeated byte ranges (``doc_id``, ``start``, ``end``) around the anchors in ``edges``."""
+    """Repeated byte ranges (``doc_id``, ``version``, ``start``, ``end``) around the anchors in ``edges``."""
     n_edges = edges.agg(F.coalesce(F.sum(F.size("edges")), F.lit(0))).first()[0]
     calls, left, width = max(1, n_edges // _STRINGS), length - _GRAM, 2 * length - _GRAM
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = set()  # equal rows have the same strings
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows = []
-                for doc_id, text, places in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)):
+                for doc_id, version, text, places in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)):
+                    if (doc_id, version) in done:
+                        continue
+                    done.add((doc_id, version))
                     data = text_bytes(text).tobytes()
                     for place in places:
                         head = data[max(0, place - left) : place].rjust(left, bytes([_OUTSIDE]))
                         tail = data[place : place + length].ljust(length, bytes([_OUTSIDE]))
-                        rows.append((tail[:_GRAM], doc_id, place, head + tail))
-                kinds = [pa.binary(), pa.int64(), pa.int32(), pa.binary()]
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 4, kinds)], names=["gram", "doc_id", "place", "string"])
+                        rows.append((tail[:_GRAM], doc_id, version, place, head + tail))
+                kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 5, kinds)], names=["gram", "doc_id", "version", "place", "string"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[np.ndarray] = []
@@ -141,12 +151,13 @@ def _edge_repeats(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             strings = np.frombuffer(b"".join(batch.column("string").to_pylist()), np.uint8).reshape(-1, width)
             beyond = strings == _OUTSIDE
-            parts.append(np.stack([batch.column("doc_id"), batch.column("place"), beyond[:, :left].sum(axis=1), width - beyond[:, left:].sum(axis=1)]))
+            parts.append(np.stack([batch.column("doc_id"), batch.column("version"), batch.column("place"), beyond[:, :left].sum(axis=1), width - beyond[:, left:].sum(axis=1)]))
             for file, column in zip(files, strings.T):
                 file.write(column.tobytes())
-        doc_ids, places, first, last = np.concatenate(parts, axis=1)
-        rank = np.empty(len(doc_ids), np.int64)
-        rank[np.lexsort((places, doc_ids))] = np.arange(len(doc_ids))
+        doc_ids, versions, places, first, last = np.concatenate(parts, axis=1)
+        rank, order = np.empty(len(doc_ids), np.int64), np.lexsort((places, doc_ids))
+        later = (np.diff(doc_ids[order]) != 0) | (np.diff(places[order]) != 0)
+        rank[order] = np.cumsum(np.append(False, later))
 
         def columns() -> Iterator[np.ndarray]:
             for file in files:
@@ -163,11 +174,11 @@ def _edge_repeats(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
         (which, opens), (_, shuts) = np.nonzero(change == 1), np.nonzero(change == -1)
         starts = places[which] - left + opens
         ends = places[which] - left + shuts - 1 + length
-        yield pa.record_batch([pa.array(doc_ids[which]), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], names=["doc_id", "start", "end"])
+        yield pa.record_batch([pa.array(doc_ids[which]), pa.array(versions[which]), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], names=["doc_id", "version", "start", "end"])
 
-    return docs.join(edges, "doc_id").select("doc_id", "text", "edges").mapInArrow(cut, "gram binary, doc_id long, place int, string binary").groupBy(
+    return docs.join(edges, _ROW).select(*_ROW, "text", "edges").mapInArrow(cut, "gram binary, doc_id long, version long, place int, string binary").groupBy(
         F.pmod(F.xxhash64("gram"), F.lit(calls)).alias("call")
-    ).applyInArrow(sort, "doc_id long, start int, end int")
+    ).applyInArrow(sort, "doc_id long, version long, start int, end int")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, carry: Sequence[str] = ()) -> DataFrame:
@@ -179,33 +190,33 @@ def remove_repeats(docs: DataFrame, length: int = 100, carry: Sequence[str] = ()
     ``carry`` names. All passages are judged on the texts as
     they come, and never reach across documents; the first of equal ones, by
     ``doc_id`` and then place, stays. Null texts are empty. Texts without an id are
-    kept whole. Rows are expected to have ids of their own: rows that share one lose
-    what any of them repeats at the same place.
+    kept whole. Where rows share an id, passages at the same place are equally early,
+    and neither is cut for the other; so a row given twice stays twice.
     """
     carried = [docs[c].alias(f"carried_{i}") for i, c in enumerate(carry)]
     whole = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carried)
-    plain = whole.select("doc_id", "text")
-    known = plain.where("doc_id IS NOT NULL")
+    whole = whole.withColumn("version", F.xxhash64("text"))
+    known = whole.where("doc_id IS NOT NULL").select(*_ROW, "text")
     anchors = _anchor_rows(known, length)
     same = Window.partitionBy("gram", "around").orderBy("doc_id", "place")
     alike = Window.partitionBy("gram")
     matched = (
         anchors.where("place >= 0")
         .repartition("gram")
-        .withColumn("repeats", F.row_number().over(same) > 1)
+        .withColumn("repeats", F.rank().over(same) > 1)
         .withColumn("varies", F.min("around").over(alike) < F.max("around").over(alike))
         .where("repeats OR varies")
-        .select("doc_id", "place", "repeats")
+        .select(*_ROW, "place", "repeats")
     )
     # -1 marks whole copies among the repeats
     per_doc = stored(
-        matched.unionByName(anchors.where("place < 0").select("doc_id", "place", F.lit(True).alias("repeats")))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.when(F.col("repeats"), F.col("place"))).alias("repeats"), F.collect_list(F.when(~F.col("repeats"), F.col("place"))).alias("edges"))
+        matched.unionByName(anchors.where("place < 0").select(*_ROW, "place", F.lit(True).alias("repeats")))
+        .groupBy(*_ROW)
+        .agg(F.collect_set(F.when(F.col("repeats"), F.col("place"))).alias("repeats"), F.collect_set(F.when(~F.col("repeats"), F.col("place"))).alias("edges"))
     )
-    ranges = stored(_edge_repeats(known, per_doc.where(F.size("edges") > 0).select("doc_id", "edges"), length))
-    edge_ranges = ranges.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    marks = per_doc.select("doc_id", "repeats").join(edge_ranges, "doc_id", "left")
+    ranges = stored(_edge_repeats(known, per_doc.where(F.size("edges") > 0).select(*_ROW, "edges"), length))
+    edge_ranges = ranges.groupBy(*_ROW).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    marks = per_doc.select(*_ROW, "repeats").join(edge_ranges, _ROW, "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,7 +246,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, carry: Sequence[str] = ()
     schema = T.StructType.fromDDL("doc_id long, n_bytes long, kept binary, removed array<struct<start:long,length:long>>")
     for i, name in enumerate(carry):
         schema = schema.add(f"carried_{i}", docs.schema[name].dataType)
-    marked = whole.join(marks, "doc_id", "left")
+    marked = whole.join(marks, _ROW, "left")
     return marked.select("doc_id", "text", "repeats", "starts", "ends", *[f"carried_{i}" for i in range(len(carry))]).mapInArrow(cut, schema).toDF(
         "doc_id", "n_bytes", "kept", "removed", *carry
     )

@@ -11,6 +11,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tabwise.llm.language_id import UNDETERMINED, fit_languages
 from tabwise.llm.mixing import capped_shares, mix_sources
 from tabwise.llm.packing import pack_documents, shortest_pack_first
@@ -94,6 +95,37 @@ def test_repeated_passages(spark, odd_texts):
         assert (bytes(r.left), bytes(marks)) == expected[r.doc_id], r.doc_id
 
 
+def test_rows_that_share_an_id_keep_equally_early_passages(spark):
+    rng = random.Random(7)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    shared, twice, late = prose(30), prose(60), prose(40)
+    rows = [
+        (1, twice), (1, twice), (2, twice),
+        # one id, two texts with the same beginning; then the passage at a later place
+        (3, f"{shared} {prose(20)}"), (3, f"{shared} {prose(25)}"), (3, f"{prose(5)} {shared}"),
+        (4, f"{late} {prose(9)}"), (4, f"{late} {prose(9)}"), (5, f"{prose(7)} {late} {prose(4)}"),
+    ] + [(6, prose(50))] * 40
+    first, expected = {}, []
+    for i, text in rows:
+        for at in range(len(text) - 99):
+            window = text[at : at + 100]
+            first[window] = min(first.get(window, (i, at)), (i, at))
+    for i, text in rows:
+        cut = {b for at in range(len(text) - 99) if first[text[at : at + 100]] < (i, at) for b in range(at, at + 100)}
+        expected.append((i, "".join(c for b, c in enumerate(text) if b not in cut)))
+    for parts in (1, 5):  # equal rows in one task and in several
+        found = remove_repeats(docs_of(spark, [(i, t, None, None) for i, t in rows]).repartition(parts)).collect()
+        assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == sorted(expected)
+
+
+def test_one_of_identical_documents_stays(spark):
+    rows = [(1, "one two three four five six", None, "a"), (2, "seven eight nine", None, "b"), (None, "ten", None, "b")]
+    docs = docs_of(spark, [*rows, rows[0], rows[0], (5, *rows[1][1:])])
+    left = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(r.text for r in left.collect()) == sorted(text for _, text, _, _ in rows)
+
+
 def test_packed_ids_are_the_tokenizer_ids(spark, odd_texts):
     from tokenizers import Tokenizer
 
