@@ -56,15 +56,18 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Where a source's share ends within a document, that pass has only the words taken.
     """
+    # a row goes by all that it holds, null or not; equal rows share one text
+    held = F.xxhash64(*docs.columns, *[F.isnull(c) for c in docs.columns])
+    named = docs.withColumn("document", F.struct("doc_id", held.alias("held")))
     taken = (
-        mix_sources(docs)
+        mix_sources(named, carry=["document"])
         .where("slot IS NOT NULL")
-        .groupBy("doc_id", "row", "repeat", "size")
+        .groupBy("document", "row", "repeat", "size")
         .agg(F.min("slot").alias("slot"), F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"))
     )
     words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("first_word").cast("int") + 1, (F.col("end_word") - F.col("first_word")).cast("int"))
     text = F.when(F.col("end_word") - F.col("first_word") == F.col("size"), F.col("text")).otherwise(F.array_join(words, " "))
-    mixed = docs.join(taken, "doc_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    mixed = named.dropDuplicates(["document"]).join(taken, "document").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
     return mixed.orderBy("slot", "repeat", "row").select(*docs.columns)
 
 

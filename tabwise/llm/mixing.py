@@ -59,7 +59,7 @@ def _schedule(spark: SparkSession, quotas: list[int], block_words: int) -> DataF
     return totals_before(slots, ["source_no"], [F.col("slot")], ["one"]).withColumnRenamed("before_one", "turn").drop("one")
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, block_words: int = 1 << 14) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, block_words: int = 1 << 14, carry: Sequence[str] = ()) -> DataFrame:
     """Take documents so that each source gets its target number of words.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``. Sources, by code point
@@ -71,13 +71,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     a null ``slot`` for each document that none takes: ``doc_id``, ``source``,
     ``size`` (words), ``source_size``, ``target``, ``row`` (the document's place
     in its shuffled source), ``slot``, ``repeat`` (0 for the first pass over the
-    source), ``first_word`` and ``end_word``. Sorted by slot, repeat and row, the
-    stretches are the mix. Null and empty texts have no words and are never taken.
+    source), ``first_word`` and ``end_word``, then the columns of ``docs`` that
+    ``carry`` names. Sorted by slot, repeat and row, the stretches are the mix. Null and empty texts have no words and are never taken.
     Repeated rows are separate documents.
     """
     spark = docs.sparkSession
     sized = docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.lit(1).alias("one")
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.lit(1).alias("one"),
+        *[docs[c].alias(f"carried_{i}") for i, c in enumerate(carry)],
     )
     shuffled = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("size")]
     placed = stored(totals_before(sized, ["source"], shuffled, ["size", "one"]))
@@ -120,6 +121,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     return stretches.join(schedule, ["source_no", "turn"], "left").select(
         "doc_id", "source", "size", "source_size", "target", F.col("before_one").alias("row"),
         "slot", "repeat", first.alias("first_word"), end.alias("end_word"),
+        *[F.col(f"carried_{i}").alias(c) for i, c in enumerate(carry)],
     )
 
 

@@ -182,6 +182,20 @@ def test_mix_takes_the_targets(spark, odd_texts):
     assert len({(r.source, r.row) for r in stretches}) == len(rows) + 3
 
 
+def test_mix_has_every_row_taken(spark):
+    rng = random.Random(3)
+    rows = [(None if i % 3 == 0 else i % 4, " ".join(f"w{i}x{n}" for n in range(rng.randint(5, 40))), None, "ab"[i % 2]) for i in range(40)]
+    docs = docs_of(spark, rows + rows[:6] * 3)
+    target = {r.source: r.target for r in mix_sources(docs).collect()}
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    words, given = defaultdict(int), {(i, s, w) for i, t, _, s in rows for w in t.split()}
+    for r in mixed.collect():
+        words[r.source] += len(r.text.split())
+        assert all((r.doc_id, r.source, w) in given for w in r.text.split())
+    assert set(words) == set(target) and all(abs(words[s] - t) <= 1 for s, t in target.items())
+
+
 def test_empty_tables(spark):
     empty = docs_of(spark, [])
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
