@@ -211,14 +211,17 @@ def group_similar(docs: DataFrame, percent: int = 80, shingle: int = 5, few: int
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
                 sizes, sets, outlines, keys = [], [], [], []
-                for text in part.column(1):
+                for doc_id, text in zip(part.column(0), part.column(1)):
                     hashes = shingle_hashes(text.as_py(), shingle)
                     name = int(mix(np.array([hashes.sum() + np.uint64(len(hashes))], np.uint64)).view(np.int64)[0])
                     sizes.append(len(hashes))
                     sets.append(name if len(hashes) else None)
                     outlines.append(np.bincount(hashes.view(np.int64) & (_OUTLINE - 1), minlength=_OUTLINE).clip(0, 65535).astype(np.uint16).tobytes())
-                    keys.append(index_keys(hashes, counts, frequent, percent).view(np.int64) if len(hashes) and name not in indexed else [])
-                    indexed.add(name)
+                    # a row without an id links with nothing, so it must not stand for its set
+                    new = doc_id.is_valid and len(hashes) > 0 and name not in indexed
+                    keys.append(index_keys(hashes, counts, frequent, percent).view(np.int64) if new else [])
+                    if new:
+                        indexed.add(name)
                 columns = [part.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(outlines), pa.array(keys, pa.list_(pa.int64()))]
                 yield pa.record_batch(columns, names=["doc_id", "n_shingles", "set", "outline", "keys"])
 

@@ -74,6 +74,14 @@ def test_groups_of_similar_texts(spark, odd_texts, few):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_a_copy_without_an_id_hides_no_link(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(None, " ".join(words)), (1, " ".join(words)), (2, " ".join(words[:-2]))]
+    docs = docs_of(spark, [(i, t, None, None) for i, t in rows]).coalesce(1)
+    found = group_similar(docs).collect()
+    assert len(found) == 3 and all(r.component_id == 1 for r in found if r.doc_id)
+
+
 def test_repeated_passages(spark, odd_texts):
     seen, expected = set(), {}
     for i, text in odd_texts:
