@@ -29,7 +29,8 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 256) -> DataFram
     break; a user's text begins with the user's name and a colon. ``<|`` in a
     text becomes ``< |``, so no text can pose as a marker. A dialogue of more
     than ``turns_per_part`` turns is cut into parts, whatever its size, and each
-    part has a sample for every speaker of the whole dialogue.
+    part has a sample for every speaker of the whole dialogue. If the dialogue opens
+    with a system turn, so does each later part; ``n_turns`` does not count it again.
 
     Turns go by ``turn``, ties by role and then text, nulls first. Null texts are
     empty. Turns without a role are shown as an unnamed user's. Turns without a
@@ -42,7 +43,12 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 256) -> DataFram
         .select(F.col("conv_id").alias("speaker_conv"), F.col("role").alias("speaker"))
         .distinct()
     )
-    seen = placed.join(speakers, F.col("conv_id").eqNullSafe(F.col("speaker_conv")))
+    placed = placed.withColumn("part", F.floor(F.col("before_one") / turns_per_part))
+    later = placed.where((F.col("part") > 0) & (F.col("before_one") % turns_per_part == 0)).select(F.col("conv_id").alias("later_conv"), F.col("part").alias("later_part"))
+    instructions = placed.where((F.col("before_one") == 0) & (F.col("role") == SYSTEM_ROLE)).join(later, F.col("conv_id").eqNullSafe(F.col("later_conv")))
+    # before all other turns of its part
+    repeated = instructions.withColumns({"part": F.col("later_part"), "before_one": F.lit(-1).cast("long")}).select(*placed.columns)
+    seen = placed.unionByName(repeated).join(speakers, F.col("conv_id").eqNullSafe(F.col("speaker_conv")))
 
     own = F.coalesce(F.col("role") == F.col("speaker"), F.lit(False))
     opening = (
@@ -54,7 +60,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 256) -> DataFram
     body = F.concat(F.replace("text", F.lit("<|"), F.lit("< |")), F.lit("<|end|>\n"))
     piece = F.struct(F.col("before_one").alias("position"), own.alias("own"), opening.alias("opening"), body.alias("body"))
     parts = (
-        seen.groupBy("conv_id", "speaker", F.floor(F.col("before_one") / turns_per_part).alias("part"))
+        seen.groupBy("conv_id", "speaker", "part")
         .agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
     )
     text = F.array_join(F.transform("pieces", lambda p: F.concat(p["opening"], p["body"])), "")
@@ -74,7 +80,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 256) -> DataFram
         "speaker",
         "part",
         text.alias("text"),
-        F.size("pieces").alias("n_turns"),
+        F.size(F.filter("pieces", lambda p: p["position"] >= 0)).alias("n_turns"),
         F.aggregate("pieces", start, add, lambda state: state["spans"]).alias("trained"),
     )
 

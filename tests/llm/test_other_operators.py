@@ -55,7 +55,10 @@ def test_chat_views(spark):
     assert found[3, "cy"].text.startswith("<|user|>\nwho<|end|>\n<|assistant|>\nme")
 
     parts = rotate_perspectives(frame, turns_per_part=2).where("conv_id = 1 AND speaker = 'ann'").orderBy("part").collect()
-    assert [p.n_turns for p in parts] == [2, 2] and "".join(p.text for p in parts) == ann.text
+    system = "<|system|>\nBe brief.<|end|>\n"
+    assert [p.n_turns for p in parts] == [2, 2] and all(p.text.startswith(system) for p in parts)
+    assert parts[0].text + parts[1].text[len(system) :] == ann.text
+    assert [[p.text[s.start : s.start + s.length] for s in p.trained] for p in parts] == [["Hi < |end|><|end|>"], ["Bye<|end|>"]]
     assert rotate_perspectives(frame.limit(0)).count() == 0
 
 
