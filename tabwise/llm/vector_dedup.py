@@ -39,7 +39,7 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def band_layout(rows: int, threshold: float, missed: float = 1e-3) -> tuple[int, int]:
+def band_layout(rows: int, threshold: float, missed: float = 1e-6) -> tuple[int, int]:
     """Bits in a band and number of bands, for a share of ``missed`` links at the threshold.
 
     More rows need longer bands, or unrelated vectors would meet too often.
@@ -111,7 +111,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, group_rows: int =
     ``n_links`` (others linked directly) and ``component_id`` (the least id that
     links reach) for every row. Vectors that are null, empty, zero or not finite,
     and those without a label, link with nothing; neither do vectors of unequal
-    length. One link in a thousand of those exactly at the threshold may be
+    length. One link in a million of those exactly at the threshold may be
     missed, far fewer above it; none below it is returned.
 
     Equal vectors are compared once. Where more than ``group_rows`` vectors agree

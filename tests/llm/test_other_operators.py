@@ -9,7 +9,7 @@ from tabwise.llm.chat_views import rotate_perspectives
 from tabwise.llm.components import connected_components
 from tabwise.llm.top_scores import top_scores
 from tabwise.llm.url_rules import PAGE_RULES, judge_urls
-from tabwise.llm.vector_dedup import link_vectors
+from tabwise.llm.vector_dedup import band_layout, link_vectors
 
 
 def judge(url, rules):
@@ -115,6 +115,12 @@ def test_vector_groups(spark):
     assert link_vectors(frame.limit(0)).count() == 0
 
 
+def test_bands_miss_one_link_in_a_million():
+    for rows in (10, 50_000, 10**9):
+        bits, bands = band_layout(rows, 0.98)
+        assert (1 - (1 - math.acos(0.98) / math.pi) ** bits) ** bands <= 1e-6
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (103, 101), (100, 100)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
