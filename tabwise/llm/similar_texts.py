@@ -43,7 +43,6 @@ _BLOCK = 1 << 14
 _OUTLINE = 128  # cells that outline one text
 _BROADCAST_IDS = 1_000_000  # 8 MB
 _SMALL = 20  # sets up to this size index all of their prefix one by one
-_PAIRED_FROM = 16  # sets from this size on index frequent shingles in twos
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -79,16 +78,20 @@ def shingle_counts(docs: DataFrame, shingle: int) -> np.ndarray:
 def index_keys(hashes: np.ndarray, counts: np.ndarray, frequent: float, percent: int) -> np.ndarray:
     """Keys of a set (sorted distinct hashes) of which similar sets share one at least.
 
-    Shingles whose counter holds ``frequent`` or more are indexed in twos.
+    Shingles whose counter holds ``frequent`` or more are indexed in twos, unless the
+    threshold is so low that strangers can stand between all that two sets share.
     """
     n = len(hashes)
+    # a set that is similar to a larger one than _SMALL needs pairs to meet it
+    paired_from = -(-(_SMALL + 1) * percent // 100)
+    in_twos = (2 * percent - 100) * (_SMALL + 1) > 100
     first = n - -(-n * percent // 100) + 1
     found = counts[_cells(hashes)]
     order = np.argsort(found, kind="stable")
     ordered = hashes[order]
     rare = int(np.searchsorted(found[order], frequent))
-    keys = [ordered[: first if n <= _SMALL else min(first, rare)]]
-    if n >= _PAIRED_FROM and first > rare:
+    keys = [ordered[: first if n <= _SMALL or not in_twos else min(first, rare)]]
+    if in_twos and n >= paired_from and first > rare:
         # the other set may be larger by the inverse of the threshold
         extended = first + math.ceil((1 + 100 / percent) * first) + 1
         pairs = ordered[rare : min(n, extended)]

@@ -8,6 +8,7 @@ import random
 import zlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tabwise.llm.mixing import capped_shares, mix_sources
 from tabwise.llm.packing import pack_documents, shortest_pack_first
 from tabwise.llm.quality import fit_quality
 from tabwise.llm.repeated_passages import remove_repeats
-from tabwise.llm.similar_texts import group_similar
+from tabwise.llm.similar_texts import group_similar, index_keys
 
 DOCS = "doc_id long, text string, lang string, source string, kept string, key long"
 
@@ -74,6 +75,17 @@ def test_groups_of_similar_texts(spark, odd_texts, few):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [40, 52, 55, 70, 80, 95])
+def test_similar_sets_of_frequent_shingles_share_a_key(percent):
+    rng, counts = np.random.default_rng(percent), np.full(1 << 20, 1000)
+    for _ in range(3000):
+        union = np.unique(rng.integers(0, 1 << 64, rng.integers(2, 60), np.uint64))
+        strangers = rng.permutation(len(union))[: len(union) * (100 - percent) // 100]
+        cut = rng.integers(0, len(strangers) + 1)
+        a, b = (np.delete(union, part) for part in (strangers[:cut], strangers[cut:]))
+        assert np.intersect1d(*(index_keys(x, counts, 10, percent) for x in (a, b))).size
+
+
 def test_a_copy_without_an_id_hides_no_link(spark):
     words = [f"w{i}" for i in range(60)]
     rows = [(None, " ".join(words)), (1, " ".join(words)), (2, " ".join(words[:-2]))]
