@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwise.llm.hashing import text_bytes
@@ -83,8 +83,9 @@ def _cluster(rows: np.ndarray, clusters: int, rng: np.random.Generator) -> np.nd
 def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int = 4, least_cosine: float = 0.03) -> LanguageModel:
     """Learn from ``doc_id``, ``text`` and ``lang``; rows without text or lang are left out.
 
-    Document frequencies count every row. Centroids come from about
-    ``per_language`` texts of each language, chosen by a hash of ``doc_id``.
+    Document frequencies count every row. Centroids come from at most
+    ``per_language`` texts of each language, chosen by a hash of ``doc_id`` and text;
+    of rows that agree in both, one can be chosen.
     """
     known = labelled.select(F.col("doc_id").cast("string").alias("doc_id"), "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
 
@@ -107,7 +108,8 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int =
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return blank
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)])[F.col("lang")]
+    # twice the share, of which the first are taken: few rows need to be ranked
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, 2 * per_language / n)])[F.col("lang")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +118,10 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int =
                 rows = blank.vectors(part.column(1).to_pylist()).astype(np.float16)
                 yield pa.record_batch([part.column(0), pa.array([r.tobytes() for r in rows])], names=["lang", "vector"])
 
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).select("lang", "text")
+    hashed = known.withColumn("hash", F.xxhash64("doc_id", "text"))
+    likely = hashed.where(F.pmod("hash", F.lit(1 << 30)) < share * (1 << 30)).dropDuplicates(["lang", "hash"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = likely.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "text")
     sample: dict[str, list[np.ndarray]] = {}
     for r in chosen.mapInArrow(encode, "lang string, vector binary").collect():
         sample.setdefault(r["lang"], []).append(np.frombuffer(r["vector"], np.float16).astype(np.float32))

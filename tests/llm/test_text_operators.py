@@ -236,6 +236,10 @@ def test_languages_and_quality(spark):
     assert all(found[i].lang_pred == UNDETERMINED and found[i].rejected for i in (1000, 1001, 1002))
     assert fit_languages(docs.limit(0)).languages == []
 
+    # as many centroids as texts: neither rows without an id nor copies exceed the bound
+    anonymous = docs_of(spark, [(None, t, lang, s) for _, t, lang, s in rows] + [rows[0]] * 100)
+    assert len(fit_languages(anonymous, per_language=20, clusters=1000).languages) == 40
+
     # good texts are those of one vocabulary
     labels = docs.select("doc_id", (F.col("lang") == "xx").cast("int").alias("quality")).where("doc_id < 200")
     scorer = fit_quality(docs, labels)
