@@ -142,7 +142,7 @@ class Preparation:
         return self.numeric() + self.boolean() + self.one_hot_names()
 
     # ---- application ---------------------------------------------------
-    def imputed(self, df: DataFrame) -> dict[str, Column]:
+    def imputed(self, df: DataFrame, one_hot: bool = True) -> dict[str, Column]:
         """Feature expressions after imputation and encoding, before scaling."""
         exprs: dict[str, Column] = {}
         for c in self.numeric():
@@ -152,7 +152,7 @@ class Preparation:
             mode = self.modes.get(c)
             fill = None if mode is None else (mode == "true")
             exprs[c] = F.coalesce(_c(c), F.lit(fill).cast("boolean")).cast("double")
-        for c in self.categorical():
+        for c in self.categorical() if one_hot else []:
             filled = F.coalesce(_c(c), F.lit(self.modes.get(c)).cast("string"))
             for value, name, _ in self.categories.get(c, []):
                 exprs[name] = F.when(filled == F.lit(value), F.lit(1.0)).otherwise(F.lit(0.0))
@@ -185,6 +185,25 @@ class Preparation:
     def model_inputs(self) -> list[str]:
         return [f"f{i}" for i in range(len(self.feature_names()))]
 
+    def tree_frame(self, df: DataFrame, carry: list[str]) -> DataFrame:
+        """``carry`` and one array column, ``features``, for tree models.
+
+        The array has each number and flag after imputation, unscaled, and for
+        each text column the place of its value among the kept categories, or 0.
+        """
+        base = with_calendar(df, self.timestamp, self.calendar) if self.timestamp else df
+        plain = self.imputed(base, one_hot=False)
+        for c in self.categorical():
+            kept = F.lit([value for value, _, _ in self.categories.get(c, [])]).cast("array<string>")
+            plain[c] = F.array_position(kept, F.coalesce(_c(c), F.lit(self.modes.get(c)).cast("string"))).cast("double")
+        return base.select(*[_c(c) for c in carry], F.array(*plain.values()).alias("features"))
+
+    def tree_names(self) -> tuple[list[list[str]], list[bool]]:
+        """Feature names behind each item of ``tree_frame``'s array, and whether it is a category's place."""
+        plain = self.numeric() + self.boolean()
+        names = [[c] for c in plain] + [[name for _, name, _ in self.categories.get(c, [])] for c in self.categorical()]
+        return names, [False] * len(plain) + [True] * len(self.categorical())
+
     def carry_columns(self) -> list[str]:
         cols = list(self.keys)
         for c in (self.timestamp, self.target):

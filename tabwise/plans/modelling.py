@@ -1,121 +1,132 @@
-"""Modelling the readings end to end, and jobs that reuse the saved model.
-
-``train_readings_model`` detects nothing it does not need to: the target is
-temperature and the timestamp recorded_at. It splits by time, fits the
-feature preparation on the training rows only, searches the boosting grid on
-expanding time-series folds, refits the best set on all training rows, scores
-the test rows and writes predictions, metrics, the search table, the fitted
-preparation and the model under the workspace. ``predict``,
-``feature_importance``, ``score_readings_batch`` and the streaming scorer load
-what it saved and never refit.
+"""Boosted-tree models of the readings, and jobs that reuse the saved ones.
+
+Three models are trained, each on the earliest 80% of the readings: one of the
+temperature, whose parameters a search over time-series folds picks, one that
+tells whether it rains, and one of the weather condition. Each is saved under
+the workspace with its fitted features, the scored test rows and, for the
+temperature, the search and the test metrics. Other jobs load a saved model and
+never fit it again.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwise.operators import diagnostics as D
 from tabwise.operators import features as FE
-from tabwise.operators import models as MO
 from tabwise.operators import splits as S
+from tabwise.operators.boosting import BoostParams, Ensemble, Fit, grow, squared_errors
 from tabwise.operators.metrics import regression_metrics
+from tabwise.operators.search import SEED, best_candidate, draw_candidates
 from tabwise.plans.baseline import time_order
 from tabwise.session import data_key, reliable_checkpoint, workspace
 from tabwise.sources.readings import TARGET_COLUMN, TIMESTAMP_COLUMN, load_readings
 
 KEYS = ["reading_id", "received_at"]
-FIXED = MO.BoostParams(n_estimators=100, max_depth=5, learning_rate=0.1, subsample=1.0, colsample_bytree=1.0)
+FIXED = BoostParams(n_estimators=100, max_depth=5, learning_rate=0.1)
 
 
 def _model_dir(spark: SparkSession, folder: str, output: str | None, name: str) -> str:
     return os.path.join(workspace(spark, folder, output), "models", data_key(spark, folder), name)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _saved(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
+        return spark.read.parquet(path)
     except AnalysisException:
-        return False
+        return None
 
 
-def time_split(spark: SparkSession, folder: str, target: str):
-    """Loaded readings with a non-null ``target``, ranked in time order and split 80/20."""
+class SavedModel:
+    """A model with its fitted features, as kept in a folder."""
+
+    def __init__(self, preparation: FE.Preparation, ensemble: Ensemble, classes: list[str] | None = None):
+        self.preparation, self.ensemble, self.classes = preparation, ensemble, classes
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.preparation.save(spark, f"{path}/preparation")
+        self.ensemble.save(spark, f"{path}/ensemble")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "SavedModel":
+        return SavedModel(FE.Preparation.load(spark, f"{path}/preparation"), Ensemble.load(spark, f"{path}/ensemble"))
+
+    def score(self, rows: DataFrame, carry: Sequence[str], name: str = "prediction") -> DataFrame:
+        """``carry`` and the model's score of each row."""
+        frame = self.preparation.tree_frame(rows, list(carry))
+        return frame.select(*carry, self.ensemble.score(F.col("features")).alias(name))
+
+    def importances(self, spark: SparkSession, k: int) -> DataFrame:
+        """The ``k`` features whose splits gain most; ties go to the smaller name."""
+        ranked = sorted(self.ensemble.importances(), key=lambda p: (-p[1], p[0]))[:k]
+        rows = [(i + 1, name, value) for i, (name, value) in enumerate(ranked)]
+        return spark.createDataFrame(rows, "rank int, feature string, importance double")
+
+
+def time_split(spark: SparkSession, folder: str, target: str) -> tuple[DataFrame, DataFrame, int]:
+    """Training and test rows of the loaded readings with a ``target``, ranked
+    in time, and the number of training rows."""
     rows = load_readings(spark, folder).where(F.col(target).isNotNull())
-    return S.split_ordered(rows, time_order())
+    split, _, n_train = S.split_ordered(rows, time_order())
+    parts = [split.where(F.col("split") == name).drop("split") for name in ("train", "test")]
+    return parts[0], parts[1], n_train
 
 
-def _vectors(df: DataFrame, inputs: list[str], keep: list[str]) -> DataFrame:
-    vec = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-    return vec.transform(df).select(*keep, "features")
+def _prepare(train: DataFrame, target: str) -> FE.Preparation:
+    # trees split the same way with and without scaling
+    return FE.fit_preparation(train.drop("rank"), target, TIMESTAMP_COLUMN, keys=KEYS, scale=False)
 
 
-def regression_frame(split: DataFrame, target: str, timestamp: str = TIMESTAMP_COLUMN):
-    train = split.where(F.col("split") == "train").drop("split")
-    test = split.where(F.col("split") == "test").drop("split")
-    prep = FE.fit_preparation(train.drop("rank"), target, timestamp, keys=KEYS)
-    return prep, train, test
+def _training_rows(prep: FE.Preparation, train: DataFrame, label) -> DataFrame:
+    """Rows as tree training takes them, in one fold."""
+    carried = prep.tree_frame(train.withColumn("_label", label), ["_label", "rank"])
+    return carried.select("features", F.col("_label").cast("double").alias("label"), F.lit(0).alias("fold"), F.col("rank").alias("row"))
 
 
+# ---------------------------------------------------------------- the searched temperature model
 def search(
-    train_vec: DataFrame,
-    n_train: int,
-    label: str,
-    candidates: list[MO.BoostParams],
+    rows: DataFrame,
+    names: list[list[str]],
+    categorical: list[bool],
+    candidates: list[BoostParams],
     n_folds: int,
     seed: int,
-    threads: int,
-) -> list[dict]:
-    """Mean negative RMSE of each candidate over expanding time-series folds.
-
-    Candidates that differ only in their number of rounds share one fit:
-    the error after k rounds of a longer fit equals that of a k-round fit
-    with the same seed, so each distinct set of the other parameters is fitted
-    once per fold at its largest round count.
+    progress: str | None = None,
+) -> tuple[list[dict], Ensemble]:
+    """Score ``candidates`` on expanding folds and return the best one's ensemble.
+
+    Fold ``i`` is validated by models of the folds before it. Ensembles of all
+    folds and those of all rows grow together. Candidates that differ only in
+    their number of rounds share one ensemble, since the first k trees are those
+    of a model of k rounds.
     """
-    folded = S.time_series_folds(train_vec, n_train, n_folds).persist(StorageLevel.MEMORY_AND_DISK)
-    groups: dict[tuple, int] = {}
-    for p in candidates:
-        key = (p.max_depth, p.learning_rate, p.subsample, p.colsample_bytree)
-        groups[key] = max(groups.get(key, 0), p.n_estimators)
-    jobs = [(key, i) for key in groups for i in range(n_folds)]
-
-    def run(job):
-        key, i = job
-        depth, lr, sub, col = key
-        params = MO.BoostParams(groups[key], depth, lr, sub, col)
-        fit_rows = folded.where(F.col("fold") < i)
-        valid = folded.where(F.col("fold") == i)
-        model = MO.regressor(params, label, seed).fit(fit_rows)
-        losses = model.evaluateEachIteration(valid, "squared")
-        return key, i, losses
+    longest: dict[BoostParams, BoostParams] = {}
+    for p in sorted(candidates, key=lambda p: p.n_estimators):
+        longest[_family(p)] = p
+    families = list(longest)
+    fits = [Fit(longest[f], tuple(range(-1, i))) for f in families for i in range(n_folds + 1)]
+    grown = grow(rows, names, categorical, fits, "squared", seed=seed, progress=progress)
+    by_family = {f: grown[i * (n_folds + 1) : (i + 1) * (n_folds + 1)] for i, f in enumerate(families)}
+    stops = {f: sorted({p.n_estimators for p in candidates if _family(p) == f}) for f in families}
+
+    tested = squared_errors(rows, {i: [(by_family[f][i], stops[f]) for f in families] for i in range(n_folds)})
+    rmse = {(r["fold"], r["ensemble"], r["rounds"]): (r["squares"] / r["n"]) ** 0.5 for r in tested.collect()}
+    scores = [[-rmse[i, families.index(_family(p)), p.n_estimators] for i in range(n_folds)] for p in candidates]
+    table = best_candidate(candidates, [sum(s) / n_folds for s in scores])
+    best = next(r["params"] for r in table if r["is_best"])
+    final = by_family[_family(best)][n_folds]
+    final.trees = final.trees[: best.n_estimators]
+    return table, final
 
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-            results = list(pool.map(run, jobs))
-    finally:
-        folded.unpersist()
-    per: dict[tuple, list[list[float]]] = {}
-    for key, _, losses in results:
-        per.setdefault(key, []).append(losses)
-    rows = []
-    for ci, p in enumerate(candidates):
-        key = (p.max_depth, p.learning_rate, p.subsample, p.colsample_bytree)
-        scores = [-(losses[p.n_estimators - 1] ** 0.5) for losses in per[key]]
-        rows.append({"candidate": ci, "params": p, "mean_score": sum(scores) / len(scores)})
-    best = max(rows, key=lambda r: (r["mean_score"], -r["candidate"]))
-    for r in rows:
-        r["is_best"] = r["candidate"] == best["candidate"]
-    return rows
+
+def _family(params: BoostParams) -> BoostParams:
+    return BoostParams(0, params.max_depth, params.learning_rate, params.subsample, params.colsample_bytree)
 
 
 SEARCH_SCHEMA = (
@@ -124,212 +135,160 @@ SEARCH_SCHEMA = (
 )
 
 
-def _search_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
-    data = [
-        (
-            r["candidate"],
-            r["params"].n_estimators,
-            r["params"].max_depth,
-            r["params"].learning_rate,
-            r["params"].subsample,
-            r["params"].colsample_bytree,
-            r["mean_score"],
-            r["is_best"],
-        )
-        for r in rows
-    ]
-    return spark.createDataFrame(data, SEARCH_SCHEMA)
-
-
 def train_readings_model(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    n_candidates: int = MO.N_CANDIDATES,
-    n_folds: int = 5,
-    seed: int = MO.SEED,
-    threads: int = 8,
+    spark: SparkSession, folder: str, output: str | None = None, n_candidates: int = 10, n_folds: int = 5, seed: int = SEED
 ) -> DataFrame:
     """Train the temperature model and return its test metrics (MAE, RMSE, R², N_TEST).
 
-    Writes, under ``<workspace>/models/temperature-c<candidates>-f<folds>-s<seed>``:
-    ``preparation`` (fitted
-    features), ``model`` (the refit pipeline), ``search`` (every candidate's
-    mean fold score), ``best_params``, ``predictions`` (scored test rows) and
-    ``metrics``.
+    Writes ``preparation``, ``ensemble``, ``search`` (every candidate's mean
+    fold score), ``best_params``, ``predictions`` (scored test rows) and
+    ``metrics``. A finished run over the same data and code is reused; one that
+    was stopped goes on from the last trees it stored.
     """
-    out = _model_dir(spark, folder, output, _run_name(n_candidates, n_folds, seed))
-    if _exists(spark, os.path.join(out, "metrics")):
-        # The job is deterministic for the same data, code and budget; a
-        # finished run is reused rather than repeated.
-        return spark.read.parquet(os.path.join(out, "metrics"))
-    split, n, n_train = time_split(spark, folder, TARGET_COLUMN)
-    prep, train, test = regression_frame(split, TARGET_COLUMN)
-    inputs = prep.model_inputs()
-    train_vec = reliable_checkpoint(
-        _vectors(prep.model_frame(train, KEYS + [TARGET_COLUMN, "rank"]), inputs, KEYS + [TARGET_COLUMN, "rank"])
-    )
-    candidates = MO.draw_candidates(n_candidates, seed)
-    rows = search(train_vec, n_train, TARGET_COLUMN, candidates, n_folds, seed, threads)
-    best = next(r["params"] for r in rows if r["is_best"])
-    model = MO.fit_regression(prep.model_frame(train), inputs, TARGET_COLUMN, best, seed)
-    prep.save(spark, os.path.join(out, "preparation"))
-    model.write().overwrite().save(os.path.join(out, "model"))
-    _search_frame(spark, rows).write.mode("overwrite").parquet(os.path.join(out, "search"))
-    spark.createDataFrame([(json.dumps(best.__dict__),)], "value string").write.mode("overwrite").text(
-        os.path.join(out, "best_params")
-    )
-    scored = model.transform(prep.model_frame(test, KEYS + [TARGET_COLUMN])).select(
-        *KEYS, F.col(TARGET_COLUMN).alias("actual"), F.col("prediction")
-    )
+    out = _temperature_dir(spark, folder, output, n_candidates, n_folds, seed)
+    done = _saved(spark, os.path.join(out, "metrics"))
+    if done is not None:
+        return done
+    train, test, n_train = time_split(spark, folder, TARGET_COLUMN)
+    prep = _prepare(train, TARGET_COLUMN)
+    rows = _training_rows(prep, train, F.col(TARGET_COLUMN)).drop("fold").withColumnRenamed("row", "rank")
+    rows = reliable_checkpoint(S.time_series_folds(rows, n_train, n_folds).withColumnRenamed("rank", "row"))
+    table, ensemble = search(rows, *prep.tree_names(), draw_candidates(n_candidates, seed), n_folds, seed, os.path.join(out, "progress"))
+
+    model = SavedModel(prep, ensemble)
+    model.save(spark, out)
+    found = [(r["candidate"], *_values(r["params"]), r["mean_score"], r["is_best"]) for r in table]
+    spark.createDataFrame(found, SEARCH_SCHEMA).write.mode("overwrite").parquet(os.path.join(out, "search"))
+    best = json.dumps(next(r["params"] for r in table if r["is_best"]).__dict__)
+    spark.createDataFrame([(best,)], "value string").write.mode("overwrite").text(os.path.join(out, "best_params"))
+    scored = model.score(test, [*KEYS, TARGET_COLUMN]).withColumnRenamed(TARGET_COLUMN, "actual")
     scored.write.mode("overwrite").parquet(os.path.join(out, "predictions"))
-    written = spark.read.parquet(os.path.join(out, "predictions"))
-    metrics = _metric_rows(written)
-    metrics.write.mode("overwrite").parquet(os.path.join(out, "metrics"))
+    _metric_rows(spark.read.parquet(os.path.join(out, "predictions"))).write.mode("overwrite").parquet(os.path.join(out, "metrics"))
     return spark.read.parquet(os.path.join(out, "metrics"))
 
 
+def _values(params: BoostParams) -> tuple:
+    return (params.n_estimators, params.max_depth, params.learning_rate, params.subsample, params.colsample_bytree)
+
+
 def _metric_rows(scored: DataFrame) -> DataFrame:
     m = regression_metrics(scored.withColumn("_all", F.lit(1)), ["_all"], "actual", "prediction")
-    return m.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("MAE").alias("metric"), F.col("mae").alias("value")),
-                F.struct(F.lit("RMSE").alias("metric"), F.col("rmse").alias("value")),
-                F.struct(F.lit("R²").alias("metric"), F.col("r2").alias("value")),
-                F.struct(F.lit("N_TEST").alias("metric"), F.col("n").cast("double").alias("value")),
-            )
-        ).alias("m")
-    ).select("m.metric", "m.value")
+    named = (("MAE", "mae"), ("RMSE", "rmse"), ("R²", "r2"), ("N_TEST", "n"))
+    pairs = [F.struct(F.lit(n).alias("metric"), F.col(c).cast("double").alias("value")) for n, c in named]
+    return m.select(F.explode(F.array(*pairs)).alias("m")).select("m.metric", "m.value")
 
 
-def _run_name(n_candidates: int, n_folds: int, seed: int) -> str:
-    return f"temperature-c{n_candidates}-f{n_folds}-s{seed}"
+def _temperature_dir(spark, folder: str, output: str | None, n_candidates: int = 10, n_folds: int = 5, seed: int = SEED) -> str:
+    return _model_dir(spark, folder, output, f"temperature-c{n_candidates}-f{n_folds}-s{seed}")
 
 
 def ensure_trained(spark: SparkSession, folder: str, output: str | None = None) -> str:
-    """Folder of the saved temperature model (default search budget), training it first if absent."""
+    """Folder of the saved temperature model, which is trained first if absent."""
     train_readings_model(spark, folder, output)
-    return _model_dir(spark, folder, output, _run_name(MO.N_CANDIDATES, 5, MO.SEED))
+    return _temperature_dir(spark, folder, output)
 
 
 def random_search(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The search table of the temperature model: ten grid sets and their mean fold scores."""
-    out = ensure_trained(spark, folder, output)
-    return spark.read.parquet(os.path.join(out, "search"))
+    return spark.read.parquet(os.path.join(ensure_trained(spark, folder, output), "search"))
 
 
 def predict(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Scored time-ordered test rows of the saved temperature model."""
-    out = ensure_trained(spark, folder, output)
-    return spark.read.parquet(os.path.join(out, "predictions"))
+    """Test rows of the readings, scored by the saved temperature model."""
+    model = SavedModel.load(spark, ensure_trained(spark, folder, output))
+    _, test, _ = time_split(spark, folder, TARGET_COLUMN)
+    return model.score(test, [*KEYS, TARGET_COLUMN]).withColumnRenamed(TARGET_COLUMN, "actual")
 
 
 def feature_importance(spark: SparkSession, folder: str, output: str | None = None, k: int = 20) -> DataFrame:
     """The 20 most important features of the saved temperature model."""
-    out = ensure_trained(spark, folder, output)
-    prep = FE.Preparation.load(spark, os.path.join(out, "preparation"))
-    model = PipelineModel.load(os.path.join(out, "model"))
-    pairs = MO.importances(model, prep.feature_names())
-    ranked = sorted(pairs, key=lambda p: (-p[1], p[0]))[:k]
-    return spark.createDataFrame(
-        [(i + 1, name, float(v)) for i, (name, v) in enumerate(ranked)], "rank int, feature string, importance double"
-    )
-
-
-def score_frame(spark: SparkSession, model_folder: str, rows: DataFrame) -> DataFrame:
-    """Score loaded readings with the saved preparation and model (no refitting)."""
-    prep = FE.Preparation.load(spark, os.path.join(model_folder, "preparation"))
-    model = PipelineModel.load(os.path.join(model_folder, "model"))
-    return model.transform(prep.model_frame(rows, KEYS)).select(*KEYS, "prediction")
+    return SavedModel.load(spark, ensure_trained(spark, folder, output)).importances(spark, k)
 
 
 def score_readings_batch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Score every loaded reading with the saved model and write the result."""
-    out = ensure_trained(spark, folder, output)
-    scored = score_frame(spark, out, load_readings(spark, folder))
+    """Score every loaded reading with the saved temperature model and write the result."""
+    model = SavedModel.load(spark, ensure_trained(spark, folder, output))
     path = os.path.join(workspace(spark, folder, output), "tables", "readings_scored")
-    scored.write.mode("overwrite").parquet(path)
+    model.score(load_readings(spark, folder), KEYS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def visualise_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Diagnostic views of the trained temperature run.
 
-    Writes the feature importances, the residual histogram, the correlation
-    matrix of the measurement columns and returns the actual-versus-predicted
-    series of the test rows in time order, with residuals.
+    Writes the feature importances, the residual histogram and the correlations
+    of the measurements, and returns the actual and predicted series of the
+    test rows in time order, with residuals.
     """
     out = ensure_trained(spark, folder, output)
-    views = os.path.join(out, "views")
-    feature_importance(spark, folder, output).write.mode("overwrite").parquet(os.path.join(views, "importance"))
-    preds = spark.read.parquet(os.path.join(out, "predictions")).withColumn(
-        "residual", F.col("actual") - F.col("prediction")
-    )
-    D.equal_width_histogram(preds.withColumn("_all", F.lit(1)), ["_all"], "residual").drop("_all").write.mode(
-        "overwrite"
-    ).parquet(os.path.join(views, "residual_histogram"))
-    D.correlation_matrix(load_readings(spark, folder), ["humidity", "wind_speed_ms", "precip_mm", "temperature"]).write.mode(
-        "overwrite"
-    ).parquet(os.path.join(views, "correlation"))
-    split, _, _ = time_split(spark, folder, TARGET_COLUMN)
-    ranks = split.where(F.col("split") == "test").select(*KEYS, "rank")
-    return preds.join(ranks, KEYS).select("rank", *KEYS, "actual", "prediction", "residual")
-
-
-# ---------------------------------------------------------------- fixed-parameter fits
+    model, views = SavedModel.load(spark, out), os.path.join(out, "views")
+    model.importances(spark, 20).write.mode("overwrite").parquet(os.path.join(views, "importance"))
+    _, test, _ = time_split(spark, folder, TARGET_COLUMN)
+    series = model.score(test, ["rank", *KEYS, TARGET_COLUMN]).withColumnRenamed(TARGET_COLUMN, "actual")
+    series = series.withColumn("residual", F.col("actual") - F.col("prediction"))
+    series.write.mode("overwrite").parquet(os.path.join(views, "series"))
+    series = spark.read.parquet(os.path.join(views, "series"))
+    bins = D.equal_width_histogram(series.withColumn("_all", F.lit(1)), ["_all"], "residual").drop("_all")
+    bins.write.mode("overwrite").parquet(os.path.join(views, "residual_histogram"))
+    measured = D.correlation_matrix(load_readings(spark, folder), ["humidity", "wind_speed_ms", "precip_mm", "temperature"])
+    measured.write.mode("overwrite").parquet(os.path.join(views, "correlation"))
+    return series
+
+
+# ---------------------------------------------------------------- fixed parameters
 def boost_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """Boosted regression trees (100 rounds, depth 5) on the time split of the readings."""
-    split, _, _ = time_split(spark, folder, TARGET_COLUMN)
-    prep, train, test = regression_frame(split, TARGET_COLUMN)
-    model = MO.fit_regression(prep.model_frame(train), prep.model_inputs(), TARGET_COLUMN, FIXED)
-    return model.transform(prep.model_frame(test, KEYS + [TARGET_COLUMN])).select(
-        *KEYS, F.col(TARGET_COLUMN).alias("actual"), "prediction"
-    )
+    """Test rows of the readings with the temperature that boosted trees of fixed parameters predict."""
+    train, test, _ = time_split(spark, folder, TARGET_COLUMN)
+    prep = _prepare(train, TARGET_COLUMN)
+    rows = reliable_checkpoint(_training_rows(prep, train, F.col(TARGET_COLUMN)))
+    (ensemble,) = grow(rows, *prep.tree_names(), [Fit(FIXED, (0,))], "squared")
+    return SavedModel(prep, ensemble).score(test, [*KEYS, TARGET_COLUMN]).withColumnRenamed(TARGET_COLUMN, "actual")
 
 
-def _class_frames(spark: SparkSession, folder: str, target: str):
-    split, _, _ = time_split(spark, folder, target)
-    train = split.where(F.col("split") == "train").drop("split", "rank")
-    test = split.where(F.col("split") == "test").drop("split", "rank")
-    prep = FE.fit_preparation(train, target, TIMESTAMP_COLUMN, keys=KEYS)
-    return prep, train, test
+def ensure_rain_model(spark: SparkSession, folder: str, output: str | None = None) -> str:
+    """Folder of the saved rain model and its scored test rows; trained first if absent."""
+    out = _model_dir(spark, folder, output, "raining")
+    if _saved(spark, os.path.join(out, "predictions")) is None:
+        train, test, _ = time_split(spark, folder, "raining")
+        prep = _prepare(train, "raining")
+        rows = reliable_checkpoint(_training_rows(prep, train, F.col("raining").cast("int")))
+        (ensemble,) = grow(rows, *prep.tree_names(), [Fit(FIXED, (0,))], "logistic")
+        model = SavedModel(prep, ensemble)
+        model.save(spark, out)
+        scored = model.score(test, [*KEYS, "raining"], "probability")
+        scored.select(*KEYS, F.col("raining").alias("actual"), "probability").write.mode("overwrite").parquet(os.path.join(out, "predictions"))
+    return out
 
 
 def boost_binary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Boosted trees with logistic loss predicting whether it rains, scored on
-    the time-ordered test rows with the probability of rain."""
-    out = _model_dir(spark, folder, output, "raining")
-    prep, train, test = _class_frames(spark, folder, "raining")
-    carry = KEYS + ["raining"]
-    fit_rows = prep.model_frame(train, carry).withColumn("_y", F.col("raining").cast("double"))
-    model = MO.fit_binary(fit_rows, prep.model_inputs(), "_y", FIXED)
-    prep.save(spark, os.path.join(out, "preparation"))
-    model.write().overwrite().save(os.path.join(out, "model"))
-    scored = MO.positive_probability(model.transform(prep.model_frame(test, carry)))
-    result = scored.select(
-        *KEYS,
-        F.col("raining").alias("actual"),
-        (F.col("probability") >= 0.5).alias("prediction"),
-        "probability",
-    )
-    result.write.mode("overwrite").parquet(os.path.join(out, "predictions"))
-    return spark.read.parquet(os.path.join(out, "predictions"))
+    """Test rows of the readings with the predicted rain and its probability."""
+    scored = spark.read.parquet(os.path.join(ensure_rain_model(spark, folder, output), "predictions"))
+    return scored.select(*KEYS, "actual", (F.col("probability") >= 0.5).alias("prediction"), "probability")
 
 
 def predict_probability(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Probability of rain for each time-ordered test row, from the two-class model."""
-    path = os.path.join(_model_dir(spark, folder, output, "raining"), "predictions")
-    if not _exists(spark, path):
-        boost_binary(spark, folder, output)
-    return spark.read.parquet(path).select(*KEYS, "actual", "probability")
-
-
-def boost_multiclass(spark: SparkSession, folder: str, threads: int = 8) -> DataFrame:
-    """Boosted trees over the weather condition classes (one per class,
-    probabilities normalised), predicting each test row's likeliest condition."""
-    prep, train, test = _class_frames(spark, folder, "condition")
-    carry = KEYS + ["condition"]
-    model = MO.fit_many_class(prep.model_frame(train, carry), prep.model_inputs(), "condition", FIXED, threads=threads)
-    scored = model.transform(prep.model_frame(test, carry))
-    return scored.select(*KEYS, F.col("condition").alias("actual"), "prediction", "probability")
+    """Test rows of the readings with the probability of rain."""
+    return boost_binary(spark, folder, output).drop("prediction")
+
+
+def rain_importance(spark: SparkSession, folder: str, output: str | None = None, k: int = 20) -> DataFrame:
+    """The 20 most important features of the saved rain model."""
+    return SavedModel.load(spark, ensure_rain_model(spark, folder, output)).importances(spark, k)
+
+
+def boost_multiclass(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows of the readings with the likeliest weather condition and its probability.
+
+    One ensemble learns all conditions together. They are numbered in sorted
+    order; a condition that only test rows have is never predicted.
+    """
+    train, test, _ = time_split(spark, folder, "condition")
+    prep = _prepare(train, "condition")
+    classes = sorted(r[0] for r in train.select("condition").distinct().collect())
+    number = F.array_position(F.lit(classes).cast("array<string>"), F.col("condition")) - 1
+    rows = reliable_checkpoint(_training_rows(prep, train, number))
+    (ensemble,) = grow(rows, *prep.tree_names(), [Fit(FIXED, (0,))], "softmax", len(classes))
+    scored = SavedModel(prep, ensemble).score(test, [*KEYS, "condition"], "chances")
+    top = F.array_max("chances")
+    label = F.element_at(F.lit(classes).cast("array<string>"), F.array_position("chances", top).cast("int"))
+    return scored.select(*KEYS, F.col("condition").alias("actual"), label.alias("prediction"), top.alias("probability"))
