@@ -39,7 +39,9 @@ ROWS_PER_BLOCK = 250_000
 RENEW_EVERY = 5  # trees applied anew in each pass before the scores so far are kept
 SAVE_EVERY = 50  # rounds after which a stopped training run can go on
 L2 = 1.0
-MIN_CHILD = 1.0
+# Least sum of second derivatives on each side of a split. For squared errors that is
+# a number of rows, and a few outliers must not get a leaf of their own.
+MIN_CHILD = {"squared": 20.0, "logistic": 1.0, "softmax": 1.0}
 
 TREES = (
     "ensemble int, round int, output int, columns array<int>, low array<int>, span array<int>, "
@@ -307,7 +309,7 @@ class _Job:
         worth = lambda s: s[0] ** 2 / (s[1] + L2)
         right = total - left
         gain = worth(left) + worth(right) - worth(total)
-        gain[~(allowed[:, None, :] & (left[1] >= MIN_CHILD) & (right[1] >= MIN_CHILD))] = 0
+        gain[~(allowed[:, None, :] & (np.minimum(left[1], right[1]) >= MIN_CHILD[self.loss]))] = 0
         nodes, width = gain.shape[1:]
         best = gain.transpose(1, 0, 2).reshape(nodes, -1).argmax(axis=1)
         column, code = best // width, best % width
