@@ -173,24 +173,54 @@ def crc32_before(crc: int, n_bytes: int) -> int:
 
 
 # ------------------------------------------------------------------ tables
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
-    from tokenizers import Tokenizer
+class WordTokenizer:
+    """Ids of whole texts from a vocabulary whose tokens never reach across white space.
+
+    The ids of a text are then those of its words in turn, and each distinct
+    word goes through the tokenizer once for as long as it is remembered.
+    """
 
-    return Tokenizer.from_file(path)
+    REMEMBERED = 5_000_000  # characters of words
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
+        from tokenizers import AddedToken, Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        # between words, which never hold a line break, it marks where the next one starts
+        self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+        self.marker, self.known, self.characters = self.tokenizer.token_to_id("\n"), {"": b""}, 0
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        if self.characters > self.REMEMBERED:
+            self.known, self.characters = {"": b""}, 0
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        fresh = list(set().union(*split) - self.known.keys())
+        if fresh:
+            line = "\n".join(fresh)
+            ids = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, "<u4")
+            breaks, data = 4 * np.flatnonzero(ids == self.marker), ids.tobytes()
+            bounds = zip([0, *(breaks + 4).tolist()], [*breaks.tolist(), len(data)])
+            self.known.update(zip(fresh, [data[a:b] for a, b in bounds]))
+            self.characters += len(line)
+        return [b"".join([self.known[word] for word in words]) for words in split]
+
+
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> WordTokenizer:
+    return WordTokenizer(path)
 
 
 def document_tokens(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian 32-bit) of each document's whole text and ``end_id``."""
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_path)
+        tokenizer, end = _tokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = [text or "" for text in part.column(1).to_pylist()]
-                ids = [np.array([*e.ids, end_id], "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                ids = [i + end for i in tokenizer.encode([text or "" for text in part.column(1).to_pylist()])]
                 yield pa.record_batch([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tokenise, "doc_id long, ids binary")

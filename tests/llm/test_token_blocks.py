@@ -41,6 +41,17 @@ def test_checksums_of_pieces_add_up(a, b):
     assert T.crc32_before(zlib.crc32(a), len(b)) ^ zlib.crc32(b) == zlib.crc32(a + b)
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.text(st.one_of(st.sampled_from(" \n\t\r\x1c\x85\u00a0\u3000\u0301aAbΣσé1½'s.,<|>"), st.characters(exclude_categories=["Cs"])), max_size=60))
+def test_words_in_turn_have_the_ids_of_the_text(text):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [text, "", text + " <|endoftext|>\n" + text]
+    plain = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(i, "<u4").tolist() for i in T._tokenizer(path).encode(texts)] == plain
+
+
 # Made-up texts: null, empty, repeated rows, shared and missing ids, one that spans several blocks.
 TEXTS = [(3, "The cat sat."), (1, None), (2, ""), (3, "The cat sat."), (None, "no id"), (3, "Another dog!"), (9, "a b c " * 3000), (10, "last")]
 
