@@ -20,17 +20,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# ISO date with optional time and ignored zone suffix.
+# ISO date with optional time and ignored zone suffix. ``\z`` is the very end: ``$`` also fits before a last line break.
 ISO_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(?:Z|[+-]\d{2}:\d{2})?)?\z"
 )
 # Month-first date with optional time.
-US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?\z"
 
 
 # A trailing zone suffix of the ISO form, removed before splitting.
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _bind(value: Column, fn) -> Column:
