@@ -549,14 +549,19 @@ def _resume(spark: SparkSession, progress: str, ensembles: list[Ensemble]) -> in
     return max((r + 1 for _, r in saved), default=0)
 
 
-def squared_errors(rows: DataFrame, ensembles: dict[int, list[tuple[Ensemble, list[int]]]]) -> DataFrame:
-    """Sum of squared errors over the rows of each fold.
+def fold_errors(rows: DataFrame, ensembles: dict[int, list[tuple[Ensemble, list[int]]]]) -> DataFrame:
+    """Sum of squared errors, or number of wrong classes, over the rows of each fold.
 
     ``ensembles`` has, by fold, the ensembles to test there and the numbers of
     rounds to stop at. Returns ``fold``, ``ensemble`` (its place in the fold's
-    list), ``rounds``, ``n`` and ``squares``.
+    list), ``rounds``, ``n`` and ``errors``.
     """
 
+    def wrong(ensemble: Ensemble, margins: np.ndarray, label: np.ndarray) -> np.ndarray:
+        if ensemble.loss == "squared":
+            return (label - margins[0]) ** 2
+        return (margins.argmax(axis=0) if len(margins) > 1 else margins[0] >= 0) != label
+
     def test(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -564,12 +569,12 @@ def squared_errors(rows: DataFrame, ensembles: dict[int, list[tuple[Ensemble, li
                 values, label = np.stack(part["features"].to_numpy()), part["label"].to_numpy()
                 for place, (ensemble, stops) in enumerate(ensembles.get(fold, [])):
                     codes = ensemble.features.codes(values)
-                    margin = np.full(len(label), ensemble.base[0])
+                    margins = np.repeat(np.array(ensemble.base)[:, None], len(label), axis=1)
                     for r, trees in enumerate(ensemble.trees[: max(stops)]):
-                        margin += trees[0].scores(codes)
+                        margins += np.stack([tree.scores(codes) for tree in trees])
                         if r + 1 in stops:
-                            out.append((fold, place, r + 1, len(label), float(((label - margin) ** 2).sum())))
-            yield pd.DataFrame(out, columns=["fold", "ensemble", "rounds", "n", "squares"])
+                            out.append((fold, place, r + 1, len(label), float(wrong(ensemble, margins, label).sum())))
+            yield pd.DataFrame(out, columns=["fold", "ensemble", "rounds", "n", "errors"])
 
-    found = rows.select("fold", "features", "label").mapInPandas(test, "fold int, ensemble int, rounds int, n long, squares double")
-    return found.groupBy("fold", "ensemble", "rounds").agg(F.sum("n").alias("n"), F.sum("squares").alias("squares"))
+    found = rows.select("fold", "features", "label").mapInPandas(test, "fold int, ensemble int, rounds int, n long, errors double")
+    return found.groupBy("fold", "ensemble", "rounds").agg(F.sum("n").alias("n"), F.sum("errors").alias("errors"))

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tabwise.operators import diagnostics as D
 from tabwise.operators import features as FE
 from tabwise.operators import splits as S
-from tabwise.operators.boosting import BoostParams, Ensemble, Fit, grow, squared_errors
+from tabwise.operators.boosting import BoostParams, Ensemble, Fit, grow
 from tabwise.operators.metrics import regression_metrics
-from tabwise.operators.search import SEED, best_candidate, draw_candidates
+from tabwise.operators.search import SEED, draw_candidates, search
 from tabwise.plans.baseline import time_order
 from tabwise.session import data_key, reliable_checkpoint, workspace
 from tabwise.sources.readings import TARGET_COLUMN, TIMESTAMP_COLUMN, load_readings
@@ -90,45 +90,6 @@ def _training_rows(prep: FE.Preparation, train: DataFrame, label) -> DataFrame:
 
 
 # ---------------------------------------------------------------- the searched temperature model
-def search(
-    rows: DataFrame,
-    names: list[list[str]],
-    categorical: list[bool],
-    candidates: list[BoostParams],
-    n_folds: int,
-    seed: int,
-    progress: str | None = None,
-) -> tuple[list[dict], Ensemble]:
-    """Score ``candidates`` on expanding folds and return the best one's ensemble.
-
-    Fold ``i`` is validated by models of the folds before it. Ensembles of all
-    folds and those of all rows grow together. Candidates that differ only in
-    their number of rounds share one ensemble, since the first k trees are those
-    of a model of k rounds.
-    """
-    longest: dict[BoostParams, BoostParams] = {}
-    for p in sorted(candidates, key=lambda p: p.n_estimators):
-        longest[_family(p)] = p
-    families = list(longest)
-    fits = [Fit(longest[f], tuple(range(-1, i))) for f in families for i in range(n_folds + 1)]
-    grown = grow(rows, names, categorical, fits, "squared", seed=seed, progress=progress)
-    by_family = {f: grown[i * (n_folds + 1) : (i + 1) * (n_folds + 1)] for i, f in enumerate(families)}
-    stops = {f: sorted({p.n_estimators for p in candidates if _family(p) == f}) for f in families}
-
-    tested = squared_errors(rows, {i: [(by_family[f][i], stops[f]) for f in families] for i in range(n_folds)})
-    rmse = {(r["fold"], r["ensemble"], r["rounds"]): (r["squares"] / r["n"]) ** 0.5 for r in tested.collect()}
-    scores = [[-rmse[i, families.index(_family(p)), p.n_estimators] for i in range(n_folds)] for p in candidates]
-    table = best_candidate(candidates, [sum(s) / n_folds for s in scores])
-    best = next(r["params"] for r in table if r["is_best"])
-    final = by_family[_family(best)][n_folds]
-    final.trees = final.trees[: best.n_estimators]
-    return table, final
-
-
-def _family(params: BoostParams) -> BoostParams:
-    return BoostParams(0, params.max_depth, params.learning_rate, params.subsample, params.colsample_bytree)
-
-
 SEARCH_SCHEMA = (
     "candidate int, n_estimators int, max_depth int, learning_rate double, subsample double, "
     "colsample_bytree double, mean_score double, is_best boolean"
@@ -153,7 +114,7 @@ def train_readings_model(
     prep = _prepare(train, TARGET_COLUMN)
     rows = _training_rows(prep, train, F.col(TARGET_COLUMN)).drop("fold").withColumnRenamed("row", "rank")
     rows = reliable_checkpoint(S.time_series_folds(rows, n_train, n_folds).withColumnRenamed("rank", "row"))
-    table, ensemble = search(rows, *prep.tree_names(), draw_candidates(n_candidates, seed), n_folds, seed, os.path.join(out, "progress"))
+    table, ensemble = search(rows, *prep.tree_names(), draw_candidates(n_candidates, seed), n_folds, seed, progress=os.path.join(out, "progress"))
 
     model = SavedModel(prep, ensemble)
     model.save(spark, out)

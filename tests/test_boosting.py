@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwise.operators import boosting as B
-from tabwise.operators.search import draw_candidates, grid
-from tabwise.plans.modelling import search
+from tabwise.operators.search import draw_candidates, grid, search
 
 NAMES = [["month"], ["noise"], ["colour_red", "colour_blue"]]
 CATEGORICAL = [False, False, True]
