@@ -8,7 +8,6 @@ centroid with the largest cosine. A text far from all of them is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,12 +24,16 @@ from tabwise.session import read_table
 UNDETERMINED = "und"
 _DIMS_BITS = 12
 _DIMS = 1 << _DIMS_BITS
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS = np.arange(256, dtype=np.uint8)  # a-z and all bytes beyond ASCII stay, others turn into spaces
 _LETTERS[[b for b in range(128) if not 97 <= b <= 122]] = 32
 _ROWS = 256  # texts held as dense vectors at once
 
 
+def _has_letter(text: str) -> bool:
+    """Whether any character is a letter; digits, fractions and numerals in circles are none."""
+    return any(map(str.isalpha, text))
+
+
 def _trigram_counts(text: str | None) -> np.ndarray:
     """Counts over lower-cased letters, with one space for whatever lies between words."""
     data = _LETTERS[text_bytes(f" {text} ".lower() if text else "")].astype(np.uint32)
@@ -60,7 +63,7 @@ class LanguageModel:
             part = texts.iloc[at : at + _ROWS].tolist()
             cosines = self.vectors(part) @ self.centroids.T if self.languages else np.zeros((len(part), 1))
             for text, best, cosine in zip(part, cosines.argmax(axis=1), cosines.max(axis=1)):
-                known = bool(self.languages and text and _LETTER.search(text))
+                known = bool(self.languages and text and _has_letter(text))
                 score = float(np.clip(cosine, 0, 1)) if known else 0.0
                 out.append((self.languages[best] if known else UNDETERMINED, score, not known or cosine < self.least_cosine))
         return pd.DataFrame(out, columns=["lang_pred", "score", "rejected"])

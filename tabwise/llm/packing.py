@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -31,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 END_OF_TEXT = "<|endoftext|>"
 #: The id that closes every document.
 SEPARATOR_ID = 0
+_LONG = 100_000
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % _LONG)
 
 
 @lru_cache(maxsize=2)
@@ -42,6 +45,20 @@ def _encoding(ranks_path: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def encode_text(encoding, text: str) -> np.ndarray:
+    """The ids of a text, with one id for each marker.
+
+    The splitter gives up on very long white space, so such a run is cut out as it
+    would do it: whole at the end of a text, else without its last character.
+    """
+    parts, at = [], 0
+    for run in _LONG_SPACE.finditer(text) if len(text) >= _LONG else ():
+        stop = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"), encoding._encode_single_piece(text[run.start() : stop])]
+        at = stop
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], allowed_special="all")]).astype("<u4")
+
+
 def token_pieces(docs: DataFrame, ranks_path: str, window: int, keep_ids: bool = False) -> DataFrame:
     """Token pieces of at most ``window`` ids: ``doc_id``, ``start``, ``length``,
     ``ids_crc32`` and ``doc_tokens``; ``keep_ids`` adds the ids as little-endian
@@ -56,7 +73,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, window: int, keep_ids: bool =
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), SEPARATOR_ID).astype("<u4")
+                ids = np.append(encode_text(encoding, text.as_py() or ""), SEPARATOR_ID).astype("<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window].tobytes()
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids), piece))

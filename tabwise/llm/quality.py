@@ -175,7 +175,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -
             yield pa.record_batch([batch.column(0), pa.array([r.tobytes() for r in rows], pa.binary())], names=["quality", "features"])
 
     # the sample's size is bounded, so it travels to the texts
-    texts = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select(F.col("quality").cast("int"), F.col("text").cast("string"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select(F.col("quality").cast("int"), F.col("text").cast("string"))
     found = sorted((r["quality"], bytes(r["features"])) for r in texts.mapInArrow(pool, "quality int, features binary").collect())
     answers = np.array([q for q, _ in found], float)
     nothing = np.zeros(0)
