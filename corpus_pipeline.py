@@ -58,7 +58,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """
     # a row goes by all that it holds, null or not; equal rows share one text
     held = F.xxhash64(*docs.columns, *[F.isnull(c) for c in docs.columns])
-    named = docs.withColumn("document", F.struct("doc_id", held.alias("held")))
+    # a document's columns travel together, since some may be named like those of the mix
+    named = docs.select("doc_id", "source", "text", F.struct("doc_id", held.alias("held")).alias("document"), F.struct(*docs.columns).alias("kept"))
     taken = (
         mix_sources(named, carry=["document"])
         .where("slot IS NOT NULL")
@@ -67,8 +68,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     )
     words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("first_word").cast("int") + 1, (F.col("end_word") - F.col("first_word")).cast("int"))
     text = F.when(F.col("end_word") - F.col("first_word") == F.col("size"), F.col("text")).otherwise(F.array_join(words, " "))
-    mixed = named.dropDuplicates(["document"]).join(taken, "document").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-    return mixed.orderBy("slot", "repeat", "row").select(*docs.columns)
+    once = named.select("document", "text", "kept").dropDuplicates(["document"])
+    mixed = once.join(taken, "document").withColumn("text", text).orderBy("slot", "repeat", "row")
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return mixed.select(*[changed.get(c, F.col("kept")[c]).alias(c) for c in docs.columns])
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
