@@ -213,17 +213,24 @@ def _tokenizer(path: str) -> WordTokenizer:
 
 
 def document_tokens(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian 32-bit) of each document's whole text and ``end_id``."""
+    """``doc_id`` and ``ids`` of each document's whole text and ``end_id``.
+
+    Ids are little-endian numbers of ``width`` bytes: 2 where all of a document's fit, else 4.
+    """
+
+    def narrow(ids: bytes) -> tuple[bytes, int]:
+        wide = np.frombuffer(ids, "<u4")
+        return (wide.astype("<u2").tobytes(), 2) if wide.max() < 1 << 16 else (ids, 4)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = _tokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                ids = [i + end for i in tokenizer.encode([text or "" for text in part.column(1).to_pylist()])]
-                yield pa.record_batch([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+                ids, widths = zip(*[narrow(i + end) for i in tokenizer.encode([text or "" for text in part.column(1).to_pylist()])])
+                yield pa.record_batch([part.column(0), pa.array(ids, pa.binary()), pa.array(widths, pa.int32())], names=["doc_id", "ids", "width"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tokenise, "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tokenise, "doc_id long, ids binary, width int")
 
 
 def _count_ids(tokens: DataFrame) -> DataFrame:
@@ -232,17 +239,20 @@ def _count_ids(tokens: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(totals))
-            found[: len(totals)] += totals
-            totals = found
+            rows = list(zip(*(column.to_pylist() for column in batch.columns)))
+            for width in (2, 4):
+                ids = np.frombuffer(b"".join([i for i, w in rows if w == width]), f"<u{width}")
+                found = np.bincount(ids, minlength=len(totals))
+                found[: len(totals)] += totals
+                totals = found
         ids = np.flatnonzero(totals)
         yield pa.record_batch([pa.array(ids), pa.array(totals[ids])], names=["id", "n"])
 
-    return tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return tokens.select("ids", "width").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_blocks(tokens: DataFrame, path: str) -> None:
-    """Write ``tokens`` (``doc_id`` and ``ids``, at least one each) as coded blocks.
+    """Write ``tokens``, as :func:`document_tokens` gives them, as coded blocks.
 
     Documents are ordered by id, null ids first; rows that share an id follow
     each other in the order of their ids. Ranges of documents are coded in
@@ -260,8 +270,8 @@ def write_token_blocks(tokens: DataFrame, path: str) -> None:
         part, start, held = None, 0, 0  # the open block's first id in its range, and how many it has
         pieces, docs = [], []
         for batch in batches:
-            for part, doc_id, ids in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                ids = np.frombuffer(ids, "<u4")
+            for part, doc_id, ids, width in zip(*(column.to_pylist() for column in batch.columns)):
+                ids = np.frombuffer(ids, f"<u{width}")
                 doc = (doc_id, start + held, len(ids))
                 for piece in np.split(ids, range(BLOCK_TOKENS - held, len(ids), BLOCK_TOKENS)):
                     pieces.append(piece)
@@ -276,7 +286,7 @@ def write_token_blocks(tokens: DataFrame, path: str) -> None:
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("doc_id").asc_nulls_first(), F.col("tie"), F.col("ids")]
     ranged = fixed.repartitionByRange(n_parts, *order[:2]).sortWithinPartitions(*order)
-    ranged.select(F.spark_partition_id().alias("part"), "doc_id", "ids").mapInArrow(code, BLOCKS).write.parquet(f"{path}/blocks")
+    ranged.select(F.spark_partition_id().alias("part"), "doc_id", "ids", "width").mapInArrow(code, BLOCKS).write.parquet(f"{path}/blocks")
 
     sizes = spark.read.schema(BLOCKS).parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
