@@ -16,8 +16,6 @@ text, one after the other. Steps keep them as bytes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
