@@ -2,8 +2,9 @@
 identifiers, timestamp, target and problem type.
 
 Each statistic over all columns is one aggregation job whatever the column
-count. Distinct counts unpivot every row into (column, value) pairs that are
-deduplicated map-side before the shuffle, so a hot value costs nothing extra.
+count. Distinct counts unpivot every row into (column, hash of the value) pairs
+that are deduplicated map-side before the shuffle, so neither a hot value nor a
+long text costs anything extra.
 Only one small row per column ever reaches the driver.
 """
 
@@ -64,17 +65,12 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None, exclude_nul
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     if not fields:
         return {}
-    pairs = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(i).alias("c"), value_text(f.name, f.dataType).alias("v"))
-                for i, f in enumerate(fields)
-            ]
-        )
-    )
-    long = df.select(pairs.alias("p")).select("p.c", "p.v")
+    # any width of value travels as 16 bytes; two 64-bit hashes tell values apart
+    values = [(F.lit(i), value_text(f.name, f.dataType)) for i, f in enumerate(fields)]
+    hashed = [F.struct(i.alias("c"), F.xxhash64(v).alias("a"), F.xxhash64(F.lit(1), v).alias("b"), v.isNull().alias("missing")) for i, v in values]
+    long = df.select(F.explode(F.array(*hashed)).alias("p")).select("p.*")
     if exclude_null:
-        long = long.where(F.col("v").isNotNull())
+        long = long.where("NOT missing")
     counts = dict(long.distinct().groupBy("c").count().collect())
     return {f.name: int(counts.get(i, 0)) for i, f in enumerate(fields)}
 

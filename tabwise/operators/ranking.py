@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwise.operators.joins import join_lookup
 from tabwise.session import reliable_checkpoint
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the in-partition row number in its low 33 bits
@@ -74,6 +75,27 @@ def group_offsets(counts: dict, order: Sequence) -> dict:
     return out
 
 
+def ordered_slices(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], n_buckets: int | None = None) -> DataFrame:
+    """``df`` dealt by range of (``keys``, ``order_by``) and written once, with each row's ``slice``.
+
+    A slice is what one range partition holds of a group, so a group of any size
+    is spread over many tasks. Slices of a group ascend in ``order_by`` order and
+    rows that are equal in it share one.
+    """
+    ranged = df.repartitionByRange(_buckets(df, n_buckets), *[F.col(k) for k in keys], *order_by)
+    return reliable_checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
+
+
+def slice_offsets(totals: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """For each (``slice``, ``keys``) row of ``totals``, what the group's earlier slices add up to.
+
+    The sums replace ``values``; other columns stay. There is one row for each
+    slice, so a group has at most as many as there are range partitions.
+    """
+    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.withColumns({v: F.coalesce(F.sum(v).over(earlier), F.lit(0)) for v in values})
+
+
 def prefix_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -84,34 +106,13 @@ def prefix_sums(
     """Running totals of ``values`` within each ``keys`` group in ``order_by``
     order (inclusive of the current row), as ``cum_<value>`` columns.
 
-    A group may be of any size: rows are range-partitioned on (keys, order)
-    and materialised, running totals are taken within each (partition, group)
-    slice, and each slice adds the totals of the earlier slices of its group.
-    No task ever holds more than one range partition, so a group holding a
-    third of the rows is spread over many tasks.
+    Totals run within each slice of a group and start from the sum of its
+    earlier slices, so no task holds more than one range partition.
     """
-    parts = _buckets(df, n_buckets)
-    key_cols = [F.col(k) for k in keys]
-    ranged = df.repartitionByRange(parts, *key_cols, *order_by)
-    fixed = reliable_checkpoint(ranged.withColumn("_ps_part", F.spark_partition_id()))
-    from pyspark.sql import Window
-
-    local_w = (
-        Window.partitionBy("_ps_part", *keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    local = fixed.select("*", *[F.sum(v).over(local_w).alias(f"_ps_local_{v}") for v in values])
-    totals = fixed.groupBy("_ps_part", *keys).agg(*[F.sum(v).alias(f"_ps_tot_{v}") for v in values])
-    before_w = Window.partitionBy(*keys).orderBy("_ps_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_ps_part",
-        *keys,
-        *[F.coalesce(F.sum(f"_ps_tot_{v}").over(before_w), F.lit(0)).alias(f"_ps_off_{v}") for v in values],
-    )
-    from tabwise.operators.joins import join_lookup
-
-    joined = join_lookup(local, offsets, ["_ps_part", *keys], "left")
-    out = joined.select(
-        *[c for c in df.columns],
-        *[(F.col(f"_ps_off_{v}") + F.col(f"_ps_local_{v}")).alias(f"cum_{v}") for v in values],
-    )
-    return out
+    cut = ordered_slices(df, keys, order_by, n_buckets)
+    part = ["slice", *keys]
+    totals = cut.groupBy(*part).agg(*[F.sum(v).alias(f"before_{v}") for v in values])
+    offsets = slice_offsets(totals, keys, [f"before_{v}" for v in values])
+    running = Window.partitionBy(*part).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    summed = join_lookup(cut, offsets, part, "left")
+    return summed.select(*df.columns, *[(F.col(f"before_{v}") + F.sum(v).over(running)).alias(f"cum_{v}") for v in values])
