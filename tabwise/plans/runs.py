@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabwise.operators import diagnostics as D
 from tabwise.operators import metrics as M
+from tabwise.operators.calibration import rising_fit
 from tabwise.session import read_table, workspace
 from tabwise.sources.csv_files import WRITE_OPTIONS
 
@@ -144,6 +145,18 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return D.roc_auc(roc_rows(spark, folder), RUN, "actual_class", "prob_positive")
 
 
+def calibrate_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Probabilities of each two-class run, corrected by how often they came true.
+
+    One row per run and distinct ``prob_positive``. ``calibrated`` is the rising
+    least-squares fit of the outcomes, so it keeps the order of the scores.
+    """
+    scored = roc_rows(spark, folder).withColumn("prob_positive", F.nanvl("prob_positive", F.lit(None).cast("double")))
+    steps, _ = D.score_steps(scored, RUN, "actual_class", "prob_positive")
+    counted = steps.select(*RUN, F.col("score").alias("prob_positive"), (F.col("pos") + F.col("neg")).alias("n"), F.col("pos").alias("n_positive"))
+    return rising_fit(counted, RUN, "prob_positive", "n_positive", "n", "calibrated")
+
+
 EVALUATION_COLUMNS = (
     "run_id", "problem_type", "n_scored", "mae", "rmse", "r2",
     "accuracy", "weighted_precision", "weighted_recall", "weighted_f1",
@@ -438,3 +451,28 @@ PREDICTIONS_REPORT_SQL = f"""SELECT run_id, row_key, position, actual AS actual_
   NULL::VARCHAR AS actual_class, NULL::VARCHAR AS predicted_class FROM {_V}
 UNION ALL
 SELECT run_id, row_key, position, NULL::DOUBLE, NULL::DOUBLE, actual_class, predicted_class FROM {_C}"""
+
+# The fit at a score is the greatest, over all starts up to it, of the least mean
+# from that start to any end from the score on.
+CALIBRATE_RUNS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT * FROM class_predictions
+  WHERE actual_class IS NOT NULL AND prob_positive IS NOT NULL AND NOT isnan(prob_positive)
+), two AS (
+  SELECT run_id, max(actual_class) AS positive FROM rows GROUP BY run_id HAVING count(DISTINCT actual_class) = 2
+), steps AS (
+  SELECT run_id, prob_positive, count(*) AS n, count(*) FILTER (actual_class = positive) AS n_positive
+  FROM rows JOIN two USING (run_id) GROUP BY ALL
+), placed AS (
+  SELECT *, row_number() OVER w AS i, sum(n) OVER w AS n_to, sum(n_positive) OVER w AS positive_to
+  FROM steps WINDOW w AS (PARTITION BY run_id ORDER BY prob_positive)
+), least AS (
+  SELECT a.run_id, a.i AS first, b.i,
+    min((b.positive_to - a.positive_to + a.n_positive) / (b.n_to - a.n_to + a.n)::DOUBLE)
+      OVER (PARTITION BY a.run_id, a.i ORDER BY b.i DESC) AS value
+  FROM placed a JOIN placed b ON a.run_id = b.run_id AND a.i <= b.i
+), fitted AS (
+  SELECT run_id, i, max(value) AS calibrated FROM least GROUP BY ALL
+)
+SELECT run_id, prob_positive, n, n_positive, calibrated FROM placed JOIN fitted USING (run_id, i)
+"""

@@ -12,7 +12,7 @@ RUN_QUERIES = [
     "residuals", "mae", "rmse", "r2", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1",
     "confusion_matrix", "fit_trendline", "residual_histogram", "prediction_series", "prediction_sample",
     "class_prediction_sample", "roc_auc", "roc_curve", "metrics_report", "predictions_report",
-    "rank_dataset_runs",
+    "rank_dataset_runs", "calibrate_runs",
 ]
 
 
