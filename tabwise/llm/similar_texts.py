@@ -199,9 +199,9 @@ def group_similar(docs: DataFrame, percent: int = 80, shingle: int = 5, few: int
     text is its whole sequence of words. Returns ``doc_id``, ``n_shingles`` and
     ``component_id``, the least ``doc_id`` that links reach, for every row. Texts
     without words, null ones included, have an empty set and link with nothing,
-    as do rows without an id. Texts with equal sets are indexed and compared once.
-    Rows that share an id count as one text. Keys at which more than ``few`` texts
-    meet get pivots; this changes the work, not the result.
+    as do rows without an id, whose ``component_id`` is null. Texts with equal sets
+    are indexed and compared once. Rows that share an id count as one text. Keys at
+    which more than ``few`` texts meet get pivots; this changes the work, not the result.
     """
     plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     counts = shingle_counts(plain, shingle)
@@ -298,7 +298,8 @@ def group_similar(docs: DataFrame, percent: int = 80, shingle: int = 5, few: int
     placed = sets.join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left").select(
         "set", F.coalesce("component", "rep").alias("component_id")
     )
-    return found.join(placed, "set", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return found.join(placed, "set", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

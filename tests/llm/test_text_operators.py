@@ -91,7 +91,7 @@ def test_a_copy_without_an_id_hides_no_link(spark):
     rows = [(None, " ".join(words)), (1, " ".join(words)), (2, " ".join(words[:-2]))]
     docs = docs_of(spark, [(i, t, None, None) for i, t in rows]).coalesce(1)
     found = group_similar(docs).collect()
-    assert len(found) == 3 and all(r.component_id == 1 for r in found if r.doc_id)
+    assert {r.doc_id: r.component_id for r in found} == {None: None, 1: 1, 2: 1} and len(found) == 3
 
 
 def test_repeated_passages(spark, odd_texts):
