@@ -109,3 +109,20 @@ def test_search_scores_expanding_folds(rows):
         tested = data.where(F.col("fold") == i).select("label", alone.score(F.col("features")).alias("p"))
         errors.append(tested.agg(F.sqrt(F.avg(F.pow(F.col("label") - F.col("p"), 2)))).first()[0])
     assert table[0]["mean_score"] == pytest.approx(-sum(errors) / 2)
+
+
+def test_columns_are_summed_together(monkeypatch):
+    """One pass over the rows serves several columns, and gives the sums that each has by itself."""
+    rng, widths = np.random.default_rng(5), [64, 12, 7, 2, 5]
+    features = B.Features([[f"n{i}"] for i in range(4)] + [["a", "b", "c", "d"]], [list(range(w - 1)) for w in widths[:4]] + [None])
+    codes = np.stack([rng.integers(0, w, 9000).astype(np.uint8) for w in widths])
+    slopes = rng.integers(-50, 50, (2, 9000)) / 64
+    tree = B.Tree.of_depth(2)
+    tree.columns[0], tree.span[0] = 1, 5
+    passes, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: passes.append(1) or count(*given))
+    found = B._Job([B.Fit(B.BoostParams(), (0,))], features, "logistic", 1, 1.0, 1).sums(tree, 1, codes, slopes)
+    assert len(passes) < 2 * len(widths)
+    for c, node, code in [(0, 0, 63), (1, 1, 8), (2, 0, 3), (3, 1, 1), (4, 1, 4), (4, 0, 0)]:
+        rows = ((codes[1] > 5) == node) & (codes[c] == code)
+        assert found[:, c, node, code].tolist() == slopes[:, rows].sum(axis=1).tolist()
