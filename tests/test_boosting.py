@@ -126,3 +126,23 @@ def test_columns_are_summed_together(monkeypatch):
     for c, node, code in [(0, 0, 63), (1, 1, 8), (2, 0, 3), (3, 1, 1), (4, 1, 4), (4, 0, 0)]:
         rows = ((codes[1] > 5) == node) & (codes[c] == code)
         assert found[:, c, node, code].tolist() == slopes[:, rows].sum(axis=1).tolist()
+
+
+def test_work_is_shared_out_evenly(rows, monkeypatch):
+    """All cores get the same number of blocks, and codes are combined once for all ensembles of a block."""
+    assert [B._block_count(n, 12) for n in (1, 250_000, 300_000, 2_400_000, 24_000_000)] == [1, 1, 6, 12, 96]
+    codes = np.stack([np.arange(6000) % w for w in (7, 5)]).astype(np.uint8)
+    features = B.Features([["a"], ["b"]], [list(range(6)), list(range(4))])
+    fits = [B.Fit(B.BoostParams(2, 2), folds) for folds in ((0,), (0, 1), (0, 2))]
+    job = B._Job(fits, features, "squared", 1, 2.0**-20, 1)
+    fold = np.repeat([0, 1, 2], 2000).astype(np.int32)
+    label = (codes[0] * codes[1]).astype(float)
+    piece = B._Piece(codes, label, fold, np.arange(6000), {i: np.zeros((1, np.isin(fold, f.folds).sum())) for i, f in enumerate(fits)})
+    kept, sums = set(), B._Job.sums
+    monkeypatch.setattr(B._Job, "sums", lambda self, *given: kept.add(id(given[-1])) or sums(self, *given))
+    grown = {i: [B.Tree.of_depth(2)] for i in range(3)}
+    for (i, _), found in B._LevelSums(job, grown, 0, 0)([piece]):
+        used = np.isin(fold, fits[i].folds)
+        assert found[1, 0, 0, 3] == (codes[0, used] == 3).sum() and found[0, 1, 0, 4] == -label[used & (codes[1] == 4)].sum()
+    assert len(kept) == 1
+    assert B._keep_scores(job, [grown], 2)(piece).margins == {}  # finished ensembles need no scores
