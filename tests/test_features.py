@@ -54,3 +54,13 @@ def test_save_and_load(spark, tmp_path):
     a = prep.transform(_frame(spark)).collect()
     b = again.transform(_frame(spark)).collect()
     assert a == b
+
+
+def test_identifiers_are_found_without_counting_every_column(spark, monkeypatch):
+    counted, count = [], FE.distinct_counts
+    monkeypatch.setattr(FE, "distinct_counts", lambda df, columns=None: counted.append(columns) or count(df, columns))
+    df = spark.range(400).selectExpr("id AS code", "CAST(id % 379 AS STRING) AS nearly", "id % 3 AS few", "id / 2.0 AS y")
+    full, estimated = (FE.fit_preparation(df, "y", None, scale=False, count_all=each) for each in (True, False))
+    assert full.dropped == estimated.dropped == ["code"] and full.roles == estimated.roles
+    assert counted[0] is None and "few" not in counted[1] and {"code", "nearly"} <= set(counted[1])
+    assert full.categories == estimated.categories
