@@ -66,3 +66,28 @@ def test_merge_keeps_one_lasting_table(spark, sf_small, tmp_path):
     assert sorted(os.listdir(os.path.join(out, "tables", "current_readings", "current"))) == table
     want = compare.duck(sf_small)
     compare.assert_same(readings.merge_reading_corrections(spark, sf_small, out), want, readings.MERGE_READING_CORRECTIONS_SQL)
+
+
+def _feed_in_files(spark, folder, parts):
+    """Made-up deliveries of 40 readings in a table of ``parts`` files, with some values missing."""
+    rows = spark.range(0, 90, 1, parts).selectExpr(
+        "id % 40 AS reading_id",
+        "'S1' AS station_code",
+        "'2025-01-02 03:04:05' AS recorded_at",
+        "timestampadd(HOUR, cast(id AS int), TIMESTAMP_NTZ '2025-01-02 00:00:00') AS received_at",
+        "cast(nullif(id % 7, 3) AS double) AS temperature",
+        "1.5D AS humidity",
+        "'Rain' AS condition",
+        *[f"cast(null AS {t}) AS {c}" for c, t in (("source", "string"), ("pressure_hpa", "string"), ("wind_speed_ms", "double"))],
+        *[f"cast(null AS {t}) AS {c}" for c, t in (("wind_dir", "string"), ("precip_mm", "double"), ("raining", "boolean"), ("note", "string"))],
+    )
+    rows.write.parquet(os.path.join(folder, "readings.parquet"))
+
+
+def test_waiting_files_are_merged_at_once(spark, tmp_path):
+    """The tables kept so far are read once for all files that wait, not once for each."""
+    _feed_in_files(spark, str(tmp_path), 5)
+    out = str(tmp_path / "state")
+    current = RS.clean_stream_into(spark, RS.readings_stream(spark, str(tmp_path)), out)
+    assert sorted(r.n_versions for r in current.collect()) == [2] * 30 + [3] * 10
+    assert len([f for f in os.listdir(f"{out}/table/versions") if f.startswith("epoch=")]) == 1
