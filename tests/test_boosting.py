@@ -146,3 +146,22 @@ def test_work_is_shared_out_evenly(rows, monkeypatch):
         assert found[1, 0, 0, 3] == (codes[0, used] == 3).sum() and found[0, 1, 0, 4] == -label[used & (codes[1] == 4)].sum()
     assert len(kept) == 1
     assert B._keep_scores(job, [grown], 2)(piece).margins == {}  # finished ensembles need no scores
+
+
+def test_scores_held_at_once_are_bounded(rows, monkeypatch):
+    """Many ensembles of many classes are dealt over several pieces of a block, to the same trees."""
+    monkeypatch.setattr(B, "ROWS_PER_BLOCK", 500)
+    fits, data = [B.Fit(B.BoostParams(2, 2, 0.1 * (i + 1)), (-1, 0, 1)) for i in range(6)], _label(rows, "quarter")
+    together = B.grow(data, NAMES, CATEGORICAL, fits, "softmax", 4)
+    held, keep = rows.sparkSession.sparkContext.accumulator(0), B._keep_scores
+    monkeypatch.setattr(B, "SCORES_PER_PIECE", 8 * 4 * 500, raising=False)
+
+    def watched(*given):
+        renew = keep(*given)
+        return lambda piece: held.add(sum(m.nbytes for m in piece.margins.values()) > 2 * 8 * 4 * 500) or renew(piece)
+
+    monkeypatch.setattr(B, "_keep_scores", watched)
+    apart = B.grow(data, NAMES, CATEGORICAL, fits, "softmax", 4)
+    assert held.value == 0
+    for a, b in zip(together, apart):
+        assert [t.leaves.tolist() for trees in a.trees for t in trees] == [t.leaves.tolist() for trees in b.trees for t in trees]
