@@ -91,3 +91,11 @@ def test_waiting_files_are_merged_at_once(spark, tmp_path):
     current = RS.clean_stream_into(spark, RS.readings_stream(spark, str(tmp_path)), out)
     assert sorted(r.n_versions for r in current.collect()) == [2] * 30 + [3] * 10
     assert len([f for f in os.listdir(f"{out}/table/versions") if f.startswith("epoch=")]) == 1
+
+
+def test_waiting_files_are_profiled_at_once(spark, tmp_path):
+    _feed_in_files(spark, str(tmp_path), 5)
+    out = str(tmp_path / "state")
+    found = {r.column_name: (r.n_rows, r.n_missing, r.n_distinct) for r in RS.profile_stream_into(spark, RS.readings_stream(spark, str(tmp_path)), out).collect()}
+    assert (found["reading_id"], found["temperature"], found["note"]) == ((90, 0, 40), (90, 13, 7), (90, 90, 1))
+    assert len([f for f in os.listdir(f"{out}/table/pairs") if f.startswith("epoch=")]) == 1
