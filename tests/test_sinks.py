@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwise.plans import readings, runs
+from tabwise.sources import csv_files
 from tabwise.sources.csv_files import read_csv
 from tabwise.sources.readings import raw_readings
 
@@ -62,3 +63,12 @@ def test_run_reports_keep_text(spark, tmp_path):
     runs.export_run_reports(spark, str(tmp_path), output=str(tmp_path / "out"))
     back = read_csv(spark, str(tmp_path / "out" / "reports" / "predictions" / "run_id=1"), T.StructType.fromDDL("Actual string, Prediction string"))
     assert sorted(map(tuple, back.collect())) == sorted(zip(labels, labels[::-1]))
+
+
+def test_csv_files_stay_small(spark, tmp_path, monkeypatch):
+    """A file is read by one task, so a large partition is written as several files."""
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 40, raising=False)
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", "concat('two\nlines ', id) AS text")
+    csv_files.write_csv(rows, str(tmp_path / "out"))
+    assert len(glob.glob(str(tmp_path / "out" / "*.csv"))) == 3
+    assert sorted(read_csv(spark, str(tmp_path / "out"), rows.schema).collect()) == sorted(rows.collect())
