@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -173,38 +174,96 @@ def crc32_before(crc: int, n_bytes: int) -> int:
 
 
 # ------------------------------------------------------------------ tables
+@dataclass(frozen=True)
+class _Pieces:
+    """Ids of several strings, one after the other."""
+
+    ids: np.ndarray
+    lengths: np.ndarray
+
+    def take(self, index: np.ndarray) -> "_Pieces":
+        """The strings at the places ``index``."""
+        lengths = self.lengths[index]
+        starts = (np.cumsum(self.lengths) - self.lengths)[index]
+        at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+        at += np.arange(len(at))
+        return _Pieces(self.ids[at], lengths)
+
+
 class WordTokenizer:
     """Ids of whole texts from a vocabulary whose tokens never reach across white space.
 
-    The ids of a text are then those of its words in turn, and each distinct
-    word goes through the tokenizer once for as long as it is remembered.
+    The ids of a text are then those of its words in turn, and each distinct word of
+    the given texts goes through the tokenizer once. Most words are Latin letters with
+    or without punctuation behind them. The vocabulary keeps the two apart and ignores
+    case, so all forms of such a word share the ids of its letters, which need neither
+    normalising nor splitting.
     """
 
-    REMEMBERED = 5_000_000  # characters of words
+    TEXTS_AT_ONCE = 1 << 24  # bytes of texts that share their distinct words
+    WORDS_AT_ONCE = 1 << 18  # words whose ids are put together at once
+    # Latin letters that have one lower-case letter and are the same in every normal form
+    LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
+    WORD = f"^(?P<letters>[{LETTERS}]+)(?P<rest>[!-/:-@\\[-`{{-~]*)$"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
-        from tokenizers import AddedToken, Tokenizer
+        from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.letters = Tokenizer(self.tokenizer.model)
+        by_line = pre_tokenizers.CharDelimiterSplit("\n")
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([by_line, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         # between words, which never hold a line break, it marks where the next one starts
         self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
-        self.marker, self.known, self.characters = self.tokenizer.token_to_id("\n"), {"": b""}, 0
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        if self.characters > self.REMEMBERED:
-            self.known, self.characters = {"": b""}, 0
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        fresh = list(set().union(*split) - self.known.keys())
-        if fresh:
-            line = "\n".join(fresh)
-            ids = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, "<u4")
-            breaks, data = 4 * np.flatnonzero(ids == self.marker), ids.tobytes()
-            bounds = zip([0, *(breaks + 4).tolist()], [*breaks.tolist(), len(data)])
-            self.known.update(zip(fresh, [data[a:b] for a, b in bounds]))
-            self.characters += len(line)
-        return [b"".join([self.known[word] for word in words]) for words in split]
+        self.marker = self.tokenizer.token_to_id("\n")
+
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers; none for null."""
+        texts = pc.fill_null(pa.array(texts, pa.string()) if isinstance(texts, list) else texts, "")
+        group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // self.TEXTS_AT_ONCE
+        bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        return [ids for a, b in zip(bounds, bounds[1:]) for ids in self._encode_together(texts.slice(a, b - a))]
+
+    def _encode_together(self, texts: pa.Array) -> Iterator[bytes]:
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        known, index = self._distinct_words(words.dictionary), words.indices.to_numpy()
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        group = ends // self.WORDS_AT_ONCE
+        first = 0
+        for part in np.split(ends, np.flatnonzero(np.diff(group)) + 1):
+            if len(part):
+                found = known.take(index[first : part[-1]])
+                stops = 4 * np.append(0, np.cumsum(found.lengths))[np.append(first, part) - first]
+                data, first = found.ids.tobytes(), part[-1]
+                yield from (data[a:b] for a, b in zip(stops.tolist(), stops[1:].tolist()))
+
+    def _distinct_words(self, words: pa.Array) -> _Pieces:
+        """The ids of each word: those of its letters, if it starts with these only, and of the rest."""
+        letters, rest = pc.extract_regex(words, self.WORD).flatten()
+        letters = pc.utf8_lower(letters).dictionary_encode()
+        rest = pc.coalesce(rest, words).dictionary_encode()
+        pieces = [_Pieces(np.zeros(0, "<u4"), np.zeros(1, np.int64)), self._letter_ids(letters.dictionary), self._any_ids(rest.dictionary)]
+        both = _Pieces(*[np.concatenate(c) for c in zip(*[(p.ids, p.lengths) for p in pieces])])
+        first = pc.fill_null(letters.indices, -1).to_numpy() + 1
+        pairs = both.take(np.stack([first, rest.indices.to_numpy() + len(letters.dictionary) + 1], axis=1).ravel())
+        return _Pieces(pairs.ids, pairs.lengths.reshape(-1, 2).sum(axis=1))
+
+    def _letter_ids(self, words: pa.Array) -> _Pieces:
+        """The ids of ``words`` of lower-case Latin letters."""
+        ids = np.array(self.letters.encode_batch_fast(["\n".join(words.to_pylist())], add_special_tokens=False)[0].ids, "<u4")
+        return _Pieces(ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))
+
+    def _any_ids(self, words: pa.Array) -> _Pieces:
+        if not len(words):
+            return _Pieces(np.zeros(0, "<u4"), np.zeros(0, np.int64))
+        ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(words.to_pylist())], add_special_tokens=False)[0].ids, "<u4")
+        marked = ids == self.marker
+        return _Pieces(ids[~marked], np.diff(np.flatnonzero(np.append(marked, True)), prepend=-1) - 1)
 
 
 @lru_cache(maxsize=2)
@@ -225,10 +284,9 @@ def document_tokens(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFr
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = _tokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                ids, widths = zip(*[narrow(i + end) for i in tokenizer.encode([text or "" for text in part.column(1).to_pylist()])])
-                yield pa.record_batch([part.column(0), pa.array(ids, pa.binary()), pa.array(widths, pa.int32())], names=["doc_id", "ids", "width"])
+            if batch.num_rows:
+                ids, widths = zip(*[narrow(i + end) for i in tokenizer.encode(batch.column(1))])
+                yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), pa.array(widths, pa.int32())], names=["doc_id", "ids", "width"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tokenise, "doc_id long, ids binary, width int")
 

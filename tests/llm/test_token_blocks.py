@@ -52,6 +52,21 @@ def test_words_in_turn_have_the_ids_of_the_text(text):
     assert [np.frombuffer(i, "<u4").tolist() for i in T._tokenizer(path).encode(texts)] == plain
 
 
+def test_forms_of_a_word_are_encoded_once():
+    tokenizer, seen = T.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+    letters = tokenizer.letters
+
+    class Recorded:
+        def encode_batch_fast(self, lines, **options):
+            seen.extend(word for line in lines for word in line.split("\n"))
+            return letters.encode_batch_fast(lines, **options)
+
+    tokenizer.letters = Recorded()
+    a, b = tokenizer.encode(["House house, \u00d6l", "house house, \u00f6l"])
+    assert a == b
+    assert sorted(seen) == ["house", "\u00f6l"]
+
+
 # Made-up texts: null, empty, repeated rows, shared and missing ids, one that spans several blocks.
 TEXTS = [(3, "The cat sat."), (1, None), (2, ""), (3, "The cat sat."), (None, "no id"), (3, "Another dog!"), (9, "a b c " * 3000), (10, "last")]
 
