@@ -64,6 +64,19 @@ def test_blocks_and_groups_do_not_change_the_trees(rows, monkeypatch):
             assert all(np.array_equal(getattr(s[0], f), getattr(t[0], f)) for f in ("columns", "low", "span", "leaves"))
 
 
+def test_few_sums_need_no_shuffle(rows, monkeypatch):
+    monkeypatch.setattr(B, "ROWS_PER_BLOCK", 500)
+    data, fits = _label(rows, "value"), [B.Fit(B.BoostParams(2, 3, 0.3), (-1, 0, 1))]
+    shuffled, add = [], B.RDD.reduceByKey
+    monkeypatch.setattr(B.RDD, "reduceByKey", lambda *args: shuffled.append(1) or add(*args))
+    (plain,) = B.grow(data, NAMES, CATEGORICAL, fits)
+    assert not shuffled
+    monkeypatch.setattr(B, "SUMS_COLLECTED", 0)
+    (other,) = B.grow(data, NAMES, CATEGORICAL, fits)
+    assert len(shuffled) == 6
+    assert [t[0].leaves.tolist() for t in plain.trees] == [t[0].leaves.tolist() for t in other.trees]
+
+
 def test_training_goes_on_from_stored_trees(rows, tmp_path, monkeypatch):
     monkeypatch.setattr(B, "SAVE_EVERY", 2)
     data, path = _label(rows, "value"), str(tmp_path / "progress")
